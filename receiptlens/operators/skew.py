@@ -1,0 +1,45 @@
+"""Hot keys: find the few keys that hold a large share of rows.
+
+A key that holds a third of all rows would put a third of the work into one
+task of any operator partitioned by that key.  ``heavy_keys`` finds such keys
+from a sample of the key column alone, so detection costs a scan of one
+column and a shuffle of a small fraction of it.  The number of keys it can
+return is bounded by ``rows / min_rows``; callers still check the size before
+broadcasting it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Rows above which a single key is split across tasks.
+DEFAULT_HOT_ROWS = 2_000_000
+#: Fraction of rows sampled to find hot keys.
+DEFAULT_SAMPLE = 0.01
+#: Largest hot-key list that is broadcast; beyond it a shuffle join is used.
+MAX_BROADCAST_KEYS = 200_000
+
+
+def heavy_keys(
+    df: DataFrame,
+    key: str,
+    min_rows: int = DEFAULT_HOT_ROWS,
+    fraction: float = DEFAULT_SAMPLE,
+    seed: int = 17,
+) -> DataFrame:
+    """Keys (NULL included) estimated to hold at least ``min_rows`` rows.
+
+    Only a performance hint: a key near the threshold may land either side,
+    and every caller gives the same answer whichever side it lands on.
+    """
+    keys = df.select(key)
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=seed)
+    needed = max(1, int(min_rows * fraction))
+    return (
+        keys.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= needed)
+        .select(key)
+    )
