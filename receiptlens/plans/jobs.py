@@ -333,3 +333,16 @@ def table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.replace(current_receipts(spark, tables_dir), RECEIPTS.family)
     return store.read(spark, RECEIPTS.family)
 
+
+
+def typed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt tables written into typed catalog tables; current read back."""
+    from receiptlens.plans.loading import typed_receipt_tables
+
+    ranked = _rank(clean(receipt_feed(spark, tables_dir), RECEIPTS, keep_file=False), RECEIPTS)
+    tag = uuid.uuid4().hex[:12]
+    root = f"{shared_dir(spark)}/receiptlens/typed-{tag}"
+    current, _ = typed_receipt_tables(
+        spark, current_rows(ranked), _superseded(ranked), root, prefix=f"typed_{tag}_"
+    )
+    return current

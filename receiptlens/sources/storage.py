@@ -12,6 +12,7 @@ import tempfile
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -88,3 +89,28 @@ class JdbcStore:
             .options(**self.properties)
             .load()
         )
+
+
+def write_typed_table(
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    location: str,
+    declared: dict[str, str],
+) -> DataFrame:
+    """Replace the rows of a catalog table with declared column types.
+
+    When ``table`` is absent it is created at ``location`` with the
+    ``declared`` types (e.g. ``varchar(64)``, which Spark enforces on write);
+    when present, its definition is kept and only its rows are replaced.
+    Returns the table as read back.
+    """
+    if not spark.catalog.tableExists(table):
+        cols = ", ".join(f"`{c}` {t}" for c, t in declared.items())
+        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{location}'")
+    target = spark.table(table)
+    df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]).write.insertInto(
+        table, overwrite=True
+    )
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
