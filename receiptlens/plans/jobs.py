@@ -346,3 +346,10 @@ def typed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, current_rows(ranked), _superseded(ranked), root, prefix=f"typed_{tag}_"
     )
     return current
+
+
+def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current receipt scored with its learned chance of being opened."""
+    from receiptlens.plans.propensity import score_receipts
+
+    return score_receipts(*_both(spark, tables_dir))
