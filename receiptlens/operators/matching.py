@@ -43,12 +43,9 @@ def opens_with_receipt(opens: DataFrame, receipts: DataFrame) -> DataFrame:
     o = opens.select(
         F.col("id").alias("open_id"), F.col("date").alias("open_date"), OPEN_KEY
     )
+    carried = [c for c in ("brand_id", "trans_amt", "email_address") if c in receipts.columns]
     r = receipts.select(
-        F.col(RECEIPT_KEY).alias("_rid"),
-        F.col("date").alias("receipt_date"),
-        "brand_id",
-        "trans_amt",
-        "email_address",
+        F.col(RECEIPT_KEY).alias("_rid"), F.col("date").alias("receipt_date"), *carried
     )
     return o.join(r, o[OPEN_KEY] == r["_rid"], "inner").drop("_rid")
 

@@ -92,10 +92,18 @@ def rank_versions(
     return _rank_by_window(cold, spec).unionByName(_rank_by_global_sort(warm, spec))
 
 
-def latest_per_key(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The current row of every key (row_num 0), without the rank column."""
-    base = df.select(*spec.columns)
-    first = F.row_number().over(_window(spec))
+def latest_per_key(df: DataFrame, spec: FeedSpec, columns: list[str] | None = None) -> DataFrame:
+    """The current row of every key (row_num 0), without the rank column.
+
+    ``columns`` keeps only some columns.  Dropping a trailing part of the
+    tie-break order never changes what the kept columns of the winning row
+    hold (rows tied on every kept column differ only in dropped ones), so the
+    ranking then orders by the kept columns alone; Catalyst prunes the
+    cleaning and the scan of everything dropped.
+    """
+    kept = spec.keep(columns)
+    base = df.select(*kept.columns)
+    first = F.row_number().over(_window(kept))
     return base.withColumn("_first", first).where(F.col("_first") == 1).drop("_first")
 
 

@@ -9,7 +9,7 @@ session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.functions import email_domain, fold_domain
@@ -297,31 +297,24 @@ def daily_receipts_and_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- report
 
 
-REPORT_METRICS = [
-    "avg_opens_per_receipt",
-    "avg_opens_per_opened_receipt",
-    "opened_trans_amt_avg",
-    "opened_trans_amt_median",
-    "unopened_trans_amt_avg",
-    "unopened_trans_amt_median",
-]
-
-
 def engagement_metrics(receipts: DataFrame, opens: DataFrame) -> DataFrame:
-    """The analysts' questions as one (metric, value) table."""
-    spark: SparkSession = receipts.sparkSession
+    """The analysts' questions as one (metric, value) table, in one plan.
+
+    Each answer is a one-row aggregate; their union shares the scans and
+    shuffles that compute the current tables.
+    """
     opened = opened_amount_stats(receipts, opens)
     unopened = unopened_amount_stats(receipts, opens)
-    values = {
-        "avg_opens_per_receipt": avg_opens_per_receipt(receipts, opens).scalar(),
-        "avg_opens_per_opened_receipt": avg_opens_per_opened_receipt(opens).scalar(),
-        "opened_trans_amt_avg": opened.select("trans_amt_avg").scalar(),
-        "opened_trans_amt_median": opened.select("trans_amt_median").scalar(),
-        "unopened_trans_amt_avg": unopened.select("trans_amt_avg").scalar(),
-        "unopened_trans_amt_median": unopened.select("trans_amt_median").scalar(),
-    }
-    names = spark.createDataFrame([(m,) for m in REPORT_METRICS], "metric string")
-    value = F.lit(None).cast("double")
-    for m in REPORT_METRICS:
-        value = F.when(F.col("metric") == m, values[m].cast("double")).otherwise(value)
-    return names.select("metric", value.alias("value"))
+    parts = [
+        ("avg_opens_per_receipt", avg_opens_per_receipt(receipts, opens), "avg_opens"),
+        ("avg_opens_per_opened_receipt", avg_opens_per_opened_receipt(opens), "avg_opens"),
+        ("opened_trans_amt_avg", opened, "trans_amt_avg"),
+        ("opened_trans_amt_median", opened, "trans_amt_median"),
+        ("unopened_trans_amt_avg", unopened, "trans_amt_avg"),
+        ("unopened_trans_amt_median", unopened, "trans_amt_median"),
+    ]
+    out = None
+    for metric, df, col in parts:
+        row = df.select(F.lit(metric).alias("metric"), F.col(col).cast("double").alias("value"))
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -57,14 +57,22 @@ def feed_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(tables_dir, "feed_archives")))
 
 
-def current_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """R: newest version of every receipt id."""
-    return _latest(clean(receipt_feed(spark, tables_dir), RECEIPTS, keep_file=False), RECEIPTS)
+#: Receipt columns for answers that never read the recipient address.
+NO_ADDRESS = ["id", "date", "brand_id", "trans_amt"]
+#: Open columns for every answer: the payload is only loaded and checked.
+NO_PAYLOAD = ["id", "date", "receipt_id"]
 
 
-def current_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """O: newest version of every open id."""
-    return _latest(clean(open_feed(spark, tables_dir), OPENS, keep_file=False), OPENS)
+def current_receipts(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """R: newest version of every receipt id (optionally only some columns)."""
+    cleaned = clean(receipt_feed(spark, tables_dir), RECEIPTS, keep_file=False)
+    return _latest(cleaned, RECEIPTS, columns)
+
+
+def current_opens(spark: SparkSession, tables_dir: str, columns: list[str] | None = NO_PAYLOAD) -> DataFrame:
+    """O: newest version of every open id, by default without the payload."""
+    cleaned = clean(open_feed(spark, tables_dir), OPENS, keep_file=False)
+    return _latest(cleaned, OPENS, columns)
 
 
 def run_store(spark: SparkSession, job: str) -> TableStore:
@@ -72,8 +80,9 @@ def run_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(f"{shared_dir(spark)}/receiptlens/{job}-{uuid.uuid4().hex[:12]}")
 
 
-def _both(spark, tables_dir):
-    return current_receipts(spark, tables_dir), current_opens(spark, tables_dir)
+def _both(spark, tables_dir, addresses: bool = True):
+    columns = None if addresses else NO_ADDRESS
+    return current_receipts(spark, tables_dir, columns), current_opens(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -174,8 +183,8 @@ def check_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    opens_only = [t for t in _checked_tables(spark, tables_dir) if t.spec is OPENS]
-    return _check_json(opens_only)
+    ranked = _rank(clean(open_feed(spark, tables_dir), OPENS, keep_file=False), OPENS)
+    return _check_json(tables_of(OPENS, current_rows(ranked), _superseded(ranked)))
 
 
 def constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,15 +244,15 @@ def distinct_opened_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_count_per_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.open_count_per_receipt(*_both(spark, tables_dir))
+    return analytics.open_count_per_receipt(*_both(spark, tables_dir, addresses=False))
 
 
 def open_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.open_count_histogram(*_both(spark, tables_dir))
+    return analytics.open_count_histogram(*_both(spark, tables_dir, addresses=False))
 
 
 def avg_opens_per_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.avg_opens_per_receipt(*_both(spark, tables_dir))
+    return analytics.avg_opens_per_receipt(*_both(spark, tables_dir, addresses=False))
 
 
 def avg_opens_per_opened_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,19 +260,19 @@ def avg_opens_per_opened_receipt(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def opened_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.opened_amount_stats(*_both(spark, tables_dir))
+    return analytics.opened_amount_stats(*_both(spark, tables_dir, addresses=False))
 
 
 def unopened_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.unopened_amount_stats(*_both(spark, tables_dir))
+    return analytics.unopened_amount_stats(*_both(spark, tables_dir, addresses=False))
 
 
 def amount_stats_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.amount_stats_by_brand(*_both(spark, tables_dir))
+    return analytics.amount_stats_by_brand(*_both(spark, tables_dir, addresses=False))
 
 
 def brand_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.brand_interactions(*_both(spark, tables_dir))
+    return analytics.brand_interactions(*_both(spark, tables_dir, addresses=False))
 
 
 def domain_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,11 +288,11 @@ def brand_domain_interactions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def weekly_brand_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.weekly_brand_interactions(*_both(spark, tables_dir))
+    return analytics.weekly_brand_interactions(*_both(spark, tables_dir, addresses=False))
 
 
 def brand_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.brand_engagement(*_both(spark, tables_dir))
+    return analytics.brand_engagement(*_both(spark, tables_dir, addresses=False))
 
 
 def domain_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,27 +300,27 @@ def domain_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_to_first_open(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.time_to_first_open(*_both(spark, tables_dir))
+    return analytics.time_to_first_open(*_both(spark, tables_dir, addresses=False))
 
 
 def opens_before_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.opens_before_receipt(*_both(spark, tables_dir))
+    return analytics.opens_before_receipt(*_both(spark, tables_dir, addresses=False))
 
 
 def daily_receipts_and_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.daily_receipts_and_opens(*_both(spark, tables_dir))
+    return analytics.daily_receipts_and_opens(*_both(spark, tables_dir, addresses=False))
 
 
 def approx_amount_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_amount_median(*_both(spark, tables_dir))
+    return analytics.approx_amount_median(*_both(spark, tables_dir, addresses=False))
 
 
 def approx_amount_quantiles_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_amount_quantiles_by_brand(current_receipts(spark, tables_dir))
+    return analytics.approx_amount_quantiles_by_brand(current_receipts(spark, tables_dir, NO_ADDRESS))
 
 
 def approx_distinct_opened(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_distinct_opened(*_both(spark, tables_dir))
+    return analytics.approx_distinct_opened(*_both(spark, tables_dir, addresses=False))
 
 
 def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ and constraints), so the receipt and open loads are one pipeline used twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,24 @@ class FeedSpec:
             cols.append(f"`{FILE_COLUMN}` string")
         return ", ".join(cols)
 
+    def keep(self, columns: list[str] | None) -> FeedSpec:
+        """This feed restricted to ``columns`` (key and version always kept).
+
+        Only a trailing part of the tie-break order may be dropped, so the
+        restricted ranking picks a row equal to the full ranking's winner on
+        every kept column.
+        """
+        if columns is None:
+            return self
+        wanted = set(columns) | {self.key, self.version}
+        ties = self.tie_break
+        cut = len(ties)
+        while cut > 0 and ties[cut - 1] not in wanted:
+            cut -= 1
+        dropped_inside = [c for c in ties[:cut] if c not in wanted]
+        kept = [c for c in self.columns if c in wanted or c in dropped_inside]
+        return replace(self, columns=tuple(kept))
+
     def version_order(self) -> list[Column]:
         """Newest first, NULL dates last, then the remaining columns descending."""
         return [F.col(c).desc_nulls_last() for c in (self.version, *self.tie_break)]
