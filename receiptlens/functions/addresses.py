@@ -17,8 +17,8 @@ possessive, which keeps Java's matcher iterative (no stack growth on the
 25,000-character display names the feeds carry) and rules out catastrophic
 backtracking; possessive matching loses no match here because each repeated
 token is followed by a character that cannot start another repetition.
-Display names, brackets, case and adjacent blanks are kept, as the loaders
-always did.  The whole value is searched, however long.
+Display names, brackets, case and adjacent blanks are kept.  The whole value
+is searched, however long.
 """
 
 from __future__ import annotations
