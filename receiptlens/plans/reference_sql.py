@@ -209,6 +209,24 @@ LATE_VERSIONS_SQL = _with(
    GROUP BY l.k, l.id, l.date, l.file_name"""
 )
 
+CURRENT_OPENS_SQL = _with("SELECT id, date, receipt_id, payload FROM orr WHERE row_num = 0")
+
+HOURLY_OPENS_SQL = _with(
+    """SELECT date_trunc('hour', date) AS hour_start, count(DISTINCT id)::BIGINT AS opens
+   FROM oc WHERE id IS NOT NULL AND date IS NOT NULL GROUP BY 1"""
+)
+
+OPEN_FIRST_SEEN_SQL = _with(
+    "SELECT id, min(date) AS first_date, count(*)::BIGINT AS lines FROM oc WHERE id IS NOT NULL GROUP BY id"
+)
+
+TABLE_SIZES_SQL = _with(
+    """SELECT 'open_events' AS table_name, count(*)::BIGINT AS rows FROM orr WHERE row_num = 0
+   UNION ALL SELECT 'open_events_historic', count(*)::BIGINT FROM orr WHERE row_num > 0
+   UNION ALL SELECT 'receipt_events', count(*)::BIGINT FROM rr WHERE row_num = 0
+   UNION ALL SELECT 'receipt_events_historic', count(*)::BIGINT FROM rr WHERE row_num > 0"""
+)
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_timestamps": NORMALIZED_TIMESTAMPS_SQL,
@@ -234,4 +252,23 @@ REFERENCE_SQL = {
     "daily_receipts_and_opens": DAILY_RECEIPTS_AND_OPENS_SQL,
     "orphan_opens": ORPHAN_OPENS_SQL,
     "amount_corrections": AMOUNT_CORRECTIONS_SQL,
+    "late_versions": LATE_VERSIONS_SQL,
+    "load_opens": CURRENT_OPENS_SQL,
+    "merge_open_batch": CURRENT_OPENS_SQL,
+    "stream_ingest_opens": CURRENT_OPENS_SQL,
+    "stream_brand_interactions": BRAND_INTERACTIONS_SQL,
+    "stream_hourly_opens": HOURLY_OPENS_SQL,
+    "stream_open_first_seen": OPEN_FIRST_SEEN_SQL,
+    "load_engagement": TABLE_SIZES_SQL,
+}
+
+#: Queries that read feed files rather than the feed tables.
+FILE_JOBS = {
+    "load_opens",
+    "merge_open_batch",
+    "stream_ingest_opens",
+    "stream_brand_interactions",
+    "stream_hourly_opens",
+    "stream_open_first_seen",
+    "load_engagement",
 }

@@ -1,4 +1,4 @@
-"""Jobs against independent DuckDB SQL over the sf0.01 feed tables."""
+"""Jobs against independent DuckDB SQL over the sf0.01 and odd feed tables."""
 
 from __future__ import annotations
 
@@ -10,14 +10,17 @@ import duckdb
 import pytest
 
 from receiptlens.plans import jobs
-from receiptlens.plans.reference_sql import REFERENCE_SQL
+from receiptlens.plans.reference_sql import FILE_JOBS, REFERENCE_SQL
 
 TABLES = ["receipt_feed", "open_feed"]
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    path = data_root / request.param
+    if not path.exists():
+        pytest.skip(f"{path} not present")
+    return str(path)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +47,7 @@ def _rows(rows):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - FILE_JOBS))
 def test_job_matches_reference(spark, con, sf_dir, name):
     got = getattr(jobs, name)(spark, sf_dir)
     expected = con.sql(REFERENCE_SQL[name])
