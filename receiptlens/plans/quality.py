@@ -201,40 +201,27 @@ def late_versions(cleaned_with_files: DataFrame) -> DataFrame:
 
     Per (id, file) the newest date is kept, and a running maximum over the
     id's files in name order gives, for each file, the newest date delivered
-    up to it.  That maximum only grows, so the first file whose running
-    maximum exceeds a line's date is found by an as-of lookup: lines and file
-    summaries are interleaved by date and each line takes the next file
-    summary after it.  The line is late when that file sorts before its own.
+    up to it.  Each id's files then become one summary row: the list of
+    (file, running maximum) in name order, one entry per file.  Lines join
+    their id's summary (one row per id, so a hot id's lines can be split
+    across tasks by the skew-join handling) and pick, row by row, the first
+    file whose running maximum exceeds their date; the line is late when that
+    file sorts before its own.
     """
     lines = cleaned_with_files.where(F.col("id").isNotNull() & F.col("date").isNotNull()).select(
         "id", "date", FILE_COLUMN
     )
     files = lines.groupBy("id", FILE_COLUMN).agg(F.max("date").alias("_fmax"))
     upto = Window.partitionBy("id").orderBy(FILE_COLUMN).rowsBetween(Window.unboundedPreceding, 0)
-    files = files.withColumn("_pm", F.max("_fmax").over(upto))
-    events = lines.select(
-        "id",
-        F.col("date").alias("_at"),
-        F.lit(1).alias("_kind"),
-        F.col(FILE_COLUMN).alias("_own"),
-        F.lit(None).cast("string").alias("_file"),
-        F.col("date"),
-    ).unionByName(
-        files.select(
-            "id",
-            F.col("_pm").alias("_at"),
-            F.lit(0).alias("_kind"),
-            F.lit(None).cast("string").alias("_own"),
-            F.col(FILE_COLUMN).alias("_file"),
-            F.lit(None).cast("timestamp").alias("date"),
-        )
+    entry = F.struct(F.col(FILE_COLUMN).alias("f"), F.col("_pm").alias("pm"))
+    summary = (
+        files.withColumn("_pm", F.max("_fmax").over(upto))
+        .groupBy(F.col("id").alias("_sid"))
+        .agg(F.array_sort(F.collect_list(entry)).alias("_files"))
     )
-    after = (
-        Window.partitionBy("id")
-        .orderBy("_at", "_kind", "_file")
-        .rowsBetween(1, Window.unboundedFollowing)
-    )
-    found = events.withColumn("superseded_in", F.first("_file", ignorenulls=True).over(after))
+    joined = lines.join(summary, lines["id"] == summary["_sid"])
+    newer = F.filter("_files", lambda x: x["pm"] > F.col("date"))
+    found = joined.select("id", "date", FILE_COLUMN, F.get(newer, 0)["f"].alias("superseded_in"))
     return found.where(
-        (F.col("_kind") == 1) & F.col("superseded_in").isNotNull() & (F.col("superseded_in") < F.col("_own"))
-    ).select("id", "date", F.col("_own").alias(FILE_COLUMN), "superseded_in")
+        F.col("superseded_in").isNotNull() & (F.col("superseded_in") < F.col(FILE_COLUMN))
+    )
