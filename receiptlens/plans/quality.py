@@ -17,7 +17,7 @@ from receiptlens.functions import (
     normalize_timestamp,
 )
 from receiptlens.operators.versions import latest_per_key
-from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RANK_COLUMN, RECEIPTS, FeedSpec, clean
+from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RANK_COLUMN, RECEIPTS, FeedSpec
 
 
 # ---------------------------------------------------------------- column jobs

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from golden import OPEN_LINES, RECEIPT_LINES, opens_raw, receipts_raw
 from receiptlens.plans import loading

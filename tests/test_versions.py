@@ -7,7 +7,6 @@ import random
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from golden import opens_raw, receipts_raw
 from receiptlens.operators.versions import (
