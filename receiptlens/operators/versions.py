@@ -28,6 +28,7 @@ from receiptlens.operators.skew import (
     heavy_keys,
 )
 from receiptlens.sources.feeds import RANK_COLUMN, FeedSpec
+from receiptlens.sources.storage import shared_dir
 
 
 def _window(spec: FeedSpec, *extra_partition: str):
@@ -45,10 +46,16 @@ def _rank_by_global_sort(df: DataFrame, spec: FeedSpec) -> DataFrame:
     spans several partitions.  A row's rank is its position inside its
     partition plus the rows of the same key in earlier partitions, taken from
     a small table of per-partition counts (at most hot keys + partitions rows).
+
+    Partition and position are stored with the rows by a reliable checkpoint
+    in the shared folder before they are used twice, so a task retried on
+    another executor can never see a different layout.
     """
     key = spec.key
     order = [F.col(key).asc_nulls_first(), *spec.version_order()]
-    parts = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = spark.sparkContext.defaultParallelism
     placed = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
@@ -57,6 +64,7 @@ def _rank_by_global_sort(df: DataFrame, spec: FeedSpec) -> DataFrame:
             "_pos",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33),
         )
+        .checkpoint(eager=True)
     )
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = (
