@@ -318,3 +318,27 @@ def engagement_metrics(receipts: DataFrame, opens: DataFrame) -> DataFrame:
         row = df.select(F.lit(metric).alias("metric"), F.col(col).cast("double").alias("value"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def open_funnel_by_day(receipts: DataFrame, opens: DataFrame, within_days=(1, 7, 30)) -> DataFrame:
+    """Per UTC day of the receipt: receipts, and how many were first opened
+    within 1, 7 and 30 days of their date (earlier-dated opens count as within).
+
+    Built from each receipt's first open date (a per-receipt minimum, partially
+    aggregated), so a heavily opened receipt weighs like any other.
+    """
+    first = (
+        opens.where(F.col(OPEN_KEY).isNotNull())
+        .groupBy(OPEN_KEY)
+        .agg(F.min("date").alias("_first"))
+    )
+    dated = receipts.where(F.col("date").isNotNull())
+    joined = dated.join(first, dated["id"] == first[OPEN_KEY], "left")
+    delay = seconds_between("_first", "date")
+    counts = [
+        F.count_if(delay < F.lit(float(d * 86400))).cast("long").alias(f"opened_within_{d}d")
+        for d in within_days
+    ]
+    return joined.groupBy(utc_day("date").alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("receipts"), *counts
+    )

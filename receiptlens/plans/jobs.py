@@ -361,3 +361,8 @@ def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from receiptlens.plans.propensity import score_receipts
 
     return score_receipts(*_both(spark, tables_dir))
+
+
+def open_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily receipts and how many were first opened within 1, 7 and 30 days."""
+    return analytics.open_funnel_by_day(*_both(spark, tables_dir, addresses=False))

@@ -227,6 +227,15 @@ TABLE_SIZES_SQL = _with(
    UNION ALL SELECT 'receipt_events_historic', count(*)::BIGINT FROM rr WHERE row_num > 0"""
 )
 
+OPEN_FUNNEL_BY_DAY_SQL = _with(
+    """SELECT r.date::DATE AS day, count(*)::BIGINT AS receipts,
+          count(*) FILTER (WHERE epoch_us(f.first) - epoch_us(r.date) < 1 * 86400e6)::BIGINT AS opened_within_1d,
+          count(*) FILTER (WHERE epoch_us(f.first) - epoch_us(r.date) < 7 * 86400e6)::BIGINT AS opened_within_7d,
+          count(*) FILTER (WHERE epoch_us(f.first) - epoch_us(r.date) < 30 * 86400e6)::BIGINT AS opened_within_30d
+   FROM R r LEFT JOIN (SELECT receipt_id, min(date) AS first FROM O GROUP BY receipt_id) f ON f.receipt_id = r.id
+   WHERE r.date IS NOT NULL GROUP BY 1"""
+)
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_timestamps": NORMALIZED_TIMESTAMPS_SQL,
@@ -253,6 +262,7 @@ REFERENCE_SQL = {
     "orphan_opens": ORPHAN_OPENS_SQL,
     "amount_corrections": AMOUNT_CORRECTIONS_SQL,
     "late_versions": LATE_VERSIONS_SQL,
+    "open_funnel_by_day": OPEN_FUNNEL_BY_DAY_SQL,
     "load_opens": CURRENT_OPENS_SQL,
     "merge_open_batch": CURRENT_OPENS_SQL,
     "stream_ingest_opens": CURRENT_OPENS_SQL,
