@@ -78,14 +78,19 @@ def unopened_receipts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
 
     With no opens every receipt qualifies; a single open with a NULL
     receipt_id disqualifies every receipt; otherwise receipts with a non-NULL
-    id that no open names.  The two guards are scalar subqueries computed
-    once, so the anti-join stays a shuffled join of distinct keys instead of
-    Spark's null-aware broadcast of all opens.
+    id that no open names.  Both guards come from one scalar subquery, a
+    single pass over the opens, so the anti-join stays a shuffled join of
+    distinct keys instead of Spark's null-aware broadcast of all opens.
     """
-    n_opens = opens.select(F.count(F.lit(1))).scalar()
-    n_null = opens.select(F.count_if(F.col(OPEN_KEY).isNull())).scalar()
+    guard = opens.select(
+        F.struct(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col(OPEN_KEY).isNull()).alias("nulls")
+        )
+    ).scalar()
     plain = unopened_receipts_plain(receipts, opens)
-    return plain.where((n_opens == 0) | ((n_null == 0) & F.col(RECEIPT_KEY).isNotNull()))
+    return plain.where(
+        (guard["n"] == 0) | ((guard["nulls"] == 0) & F.col(RECEIPT_KEY).isNotNull())
+    )
 
 
 def orphan_opens(opens: DataFrame, receipts: DataFrame) -> DataFrame:
