@@ -152,7 +152,7 @@ UNOPENED_AMOUNT_STATS_SQL = _with(
 
 BRAND_INTERACTIONS_SQL = _with(
     """SELECT r.brand_id, count(*)::BIGINT AS interactions
-   FROM O o JOIN R r ON o.receipt_id = r.id GROUP BY r.brand_id ORDER BY 2 DESC, 1"""
+   FROM O o JOIN R r ON o.receipt_id = r.id GROUP BY r.brand_id ORDER BY 2 DESC, 1 ASC NULLS FIRST"""
 )
 
 WEEKLY_BRAND_INTERACTIONS_SQL = _with(
