@@ -86,3 +86,14 @@ def test_time_and_calendar(spark):
     assert days["2021-03-04"] == (0, 8)
     weeks = {(x.brand_id, str(x.week_start)): x.interactions for x in analytics.weekly_brand_interactions(r, o).collect()}
     assert weeks[("b1", "2021-03-01")] == 5
+
+
+def test_hot_receipt_split_matches_plain_join(spark):
+    from collections import Counter
+
+    r, o = _tables(spark)
+    plain = Counter(map(tuple, matching.opens_with_receipt(o, r).collect()))
+    split = Counter(map(tuple, matching.opens_with_receipt(o, r, hot_rows=2, sample=1.0).collect()))
+    assert plain == split and sum(plain.values()) == 7
+    orphans = Counter(map(tuple, matching.orphan_opens(o, r, hot_rows=2, sample=1.0).collect()))
+    assert orphans == Counter(map(tuple, matching.orphan_opens(o, r).collect()))
