@@ -40,10 +40,11 @@ def exact_percentile(
     scale: int = 2,
     bucket_bits: int = BUCKET_BITS,
 ) -> DataFrame:
-    """Per group: ``n`` non-NULL values and their continuous ``q`` percentile.
+    """Per group: ``n`` non-NULL values, their ``mean`` and continuous ``q`` percentile.
 
     ``value`` must have at most ``scale`` decimal places (amounts have 2).
-    Groups without a non-NULL value are absent.
+    Groups without a non-NULL value are absent.  The mean is summed exactly in
+    the first pass, so it costs no extra scan.
     """
     groups = list(group_by)
     unit = 10**scale
@@ -52,12 +53,13 @@ def exact_percentile(
     )
     v = v.withColumn("_b", F.shiftright("_u", bucket_bits))
 
-    hist = v.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    hist = v.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"), F.sum("_u").alias("_s"))
     per_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
     running = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = (
         hist.withColumn("_before", F.coalesce(F.sum("_c").over(running), F.lit(0)))
         .withColumn("_n", F.sum("_c").over(per_group))
+        .withColumn("_sum", F.sum("_s").over(per_group))
     )
     # 0-based ranks around the percentile position h = q * (n - 1).
     h = F.lit(q) * (F.col("_n") - 1)
@@ -69,7 +71,7 @@ def exact_percentile(
         return (F.col(rank) >= F.col("_before")) & (F.col(rank) < F.col("_before") + F.col("_c"))
 
     targets = hist.where(holds("_lo") | holds("_hi")).select(
-        *groups, "_b", "_before", "_n", "_lo", "_hi", "_h"
+        *groups, "_b", "_before", "_n", "_sum", "_lo", "_hi", "_h"
     )
 
     keys = [*groups, "_b"]
@@ -90,6 +92,7 @@ def exact_percentile(
         (F.col("t._before") + F.col("x._kb")).alias("_from"),
         F.col("x._k").alias("_k"),
         F.col("t._n").alias("_n"),
+        F.col("t._sum").alias("_sum"),
         F.col("t._lo").alias("_lo"),
         F.col("t._hi").alias("_hi"),
         F.col("t._h").alias("_h"),
@@ -101,6 +104,7 @@ def exact_percentile(
 
     picked_vals = ranked.groupBy(*groups).agg(
         F.first("_n").alias("n"),
+        F.first("_sum").alias("_sum"),
         at("_lo").alias("_xlo"),
         at("_hi").alias("_xhi"),
         F.first("_h").alias("_h"),
@@ -108,7 +112,13 @@ def exact_percentile(
     )
     frac = F.col("_h") - F.col("_lo")
     result = (F.col("_xlo") + frac * (F.col("_xhi") - F.col("_xlo"))) / F.lit(float(unit))
-    return picked_vals.select(*groups, F.col("n").cast("long").alias("n"), result.alias("percentile"))
+    mean_value = F.col("_sum").cast("double") / F.col("n") / F.lit(float(unit))
+    return picked_vals.select(
+        *groups,
+        F.col("n").cast("long").alias("n"),
+        mean_value.alias("mean"),
+        result.alias("percentile"),
+    )
 
 
 def approx_percentiles(

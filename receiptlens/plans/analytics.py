@@ -95,10 +95,15 @@ def distinct_opened_ids(opens: DataFrame) -> DataFrame:
 
 
 def amount_stats(qualifying: DataFrame) -> DataFrame:
-    """One row: mean and exact median of ``trans_amt`` (NULLs skipped)."""
-    median = exact_percentile(qualifying, "trans_amt", 0.5).select("percentile")
-    return qualifying.agg(mean("trans_amt").alias("trans_amt_avg")).select(
-        "trans_amt_avg", median.scalar().alias("trans_amt_median")
+    """One row: mean and exact median of ``trans_amt`` (NULLs skipped).
+
+    Both come from one two-pass percentile plan, read as a single scalar
+    subquery (NULLs when there is no amount).
+    """
+    stats = exact_percentile(qualifying, "trans_amt", 0.5)
+    both = stats.select(F.struct("mean", "percentile")).scalar()
+    return qualifying.sparkSession.range(1).select(
+        both["mean"].alias("trans_amt_avg"), both["percentile"].alias("trans_amt_median")
     )
 
 
