@@ -47,20 +47,33 @@ def named_receipt_ids(opens: DataFrame) -> DataFrame:
     return opens.select(OPEN_KEY).distinct()
 
 
+def hot_receipt_ids(
+    lines: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, sample: float = DEFAULT_SAMPLE
+) -> DataFrame:
+    """Receipt ids named by at least ``hot_rows`` of the given open lines.
+
+    Any open lines will do (the raw feed is cheapest: one column is read);
+    the result only steers work between the two join paths.
+    """
+    return heavy_keys(lines.where(F.col(OPEN_KEY).isNotNull()), OPEN_KEY, hot_rows, sample)
+
+
 def split_hot_join(
     opens: DataFrame,
     receipts: DataFrame,
     how: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
     sample: float = DEFAULT_SAMPLE,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join opens to receipts (``receipt_id = _rid``), splitting off hot ids.
 
     ``receipts`` must carry its key as ``_rid`` and be unique on it.  Hot
-    receipt ids are estimated from a sample of the opens; when there are
-    none, or too many to broadcast, this is the plain shuffled join.
+    receipt ids come from ``hot`` or else from a sample of ``opens``; when
+    there are none, or too many to broadcast, this is the plain shuffled join.
     """
-    hot = heavy_keys(opens.where(F.col(OPEN_KEY).isNotNull()), OPEN_KEY, hot_rows, sample)
+    if hot is None:
+        hot = hot_receipt_ids(opens, hot_rows, sample)
     n_hot = hot.count()
     cond = opens[OPEN_KEY] == receipts["_rid"]
     if n_hot == 0 or n_hot > MAX_BROADCAST_KEYS:

@@ -272,9 +272,9 @@ def time_to_first_open(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
-def opens_before_receipt(receipts: DataFrame, opens: DataFrame) -> DataFrame:
+def opens_before_receipt(receipts: DataFrame, opens: DataFrame, **split) -> DataFrame:
     """Opens dated strictly before the receipt they open."""
-    pairs = opens_with_receipt(opens, receipts)
+    pairs = opens_with_receipt(opens, receipts, **split)
     return pairs.where(F.col("open_date") < F.col("receipt_date")).select(
         "open_id",
         "receipt_id",

@@ -210,14 +210,19 @@ def history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- matching
 
 
+def _hot_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot receipt ids estimated from the raw open lines (one column read)."""
+    return matching.hot_receipt_ids(open_feed(spark, tables_dir))
+
+
 def opens_with_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, o = _both(spark, tables_dir)
-    return matching.opens_with_receipt(o, r)
+    return matching.opens_with_receipt(o, r, hot=_hot_receipts(spark, tables_dir))
 
 
 def orphan_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, o = _both(spark, tables_dir)
-    return matching.orphan_opens(o, r)
+    return matching.orphan_opens(o, r, hot=_hot_receipts(spark, tables_dir))
 
 
 def opened_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +308,8 @@ def time_to_first_open(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def opens_before_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.opens_before_receipt(*_both(spark, tables_dir, addresses=False))
+    r, o = _both(spark, tables_dir, addresses=False)
+    return analytics.opens_before_receipt(r, o, hot=_hot_receipts(spark, tables_dir))
 
 
 def daily_receipts_and_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
