@@ -31,7 +31,8 @@ from receiptlens.operators.versions import (
     superseded_rows as _superseded,
 )
 from receiptlens.plans import analytics, quality
-from receiptlens.plans.loading import quarantine_receipts, write_ranked
+from receiptlens.plans.loading import quarantine_receipts, typed_receipt_tables, write_ranked
+from receiptlens.plans.propensity import score_receipts
 from receiptlens.sources.archives import scan_archives
 from receiptlens.sources.feeds import OPENS, RECEIPTS, clean, read_feed_table, spread
 from receiptlens.sources.storage import TableStore, shared_dir
@@ -351,8 +352,6 @@ def table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt tables written into typed catalog tables; current read back."""
-    from receiptlens.plans.loading import typed_receipt_tables
-
     ranked = _rank(clean(receipt_feed(spark, tables_dir), RECEIPTS, keep_file=False), RECEIPTS)
     tag = uuid.uuid4().hex[:12]
     root = f"{shared_dir(spark)}/receiptlens/typed-{tag}"
@@ -364,8 +363,6 @@ def typed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current receipt scored with its learned chance of being opened."""
-    from receiptlens.plans.propensity import score_receipts
-
     return score_receipts(*_both(spark, tables_dir))
 
 
