@@ -334,9 +334,16 @@ def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def engagement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All six engagement answers; the two rankings are written as tables."""
-    r, o = _both(spark, tables_dir)
+    """All six engagement answers; the two rankings are written as tables.
+
+    The current tables are written once to the run's folder and every answer
+    reads them from there, as the questions are asked of loaded tables.
+    """
     store = run_store(spark, "report")
+    current_r, current_o = _both(spark, tables_dir)
+    store.replace(current_r, RECEIPTS.family)
+    store.replace(current_o, OPENS.family)
+    r, o = store.read(spark, RECEIPTS.family), store.read(spark, OPENS.family)
     store.replace(analytics.brand_interactions(r, o), "brand_interactions")
     store.replace(analytics.domain_interactions(r, o), "domain_interactions")
     return analytics.engagement_metrics(r, o)
