@@ -130,8 +130,10 @@ def approx_percentiles(
 ) -> DataFrame:
     """Per group: exact ``n`` and approximate percentiles (rank error 1/accuracy).
 
-    Each percentile is one of the group's values.  Spark's quantile sketch
-    merges partial sketches, so memory per group is bounded by ``accuracy``.
+    Each percentile is one of the group's values, at a rank within
+    ``n / accuracy`` of ``ceil(q * n)`` (ranks are whole numbers, so that is
+    the rank a percentile targets).  Spark's quantile sketch merges partial
+    sketches, so memory per group is bounded by ``accuracy``.
     """
     groups = list(group_by)
     agg = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(
