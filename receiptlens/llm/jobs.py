@@ -8,8 +8,10 @@ per document, piece or match.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from receiptlens.llm import packing, simhash
+from receiptlens.llm import line_dedup, mixing, packing, simhash, toxicity
+from receiptlens.llm.labels import held_out
 from receiptlens.llm.tables import read_table
 
 
@@ -22,3 +24,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's token pieces in sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def common_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines each document loses because ten documents or more have them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return line_dedup.line_report(docs, line_dedup.common_lines(docs))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words taken of every document when its source is mixed to its target."""
+    return mixing.mix_report(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibrated toxicity of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.learn(docs, read_table(spark, tables_dir, "labels"))
+    return model.score(docs.select("doc_id", "text")).select(
+        "row.doc_id",
+        held_out("row.doc_id").alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+    )

@@ -46,22 +46,29 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def _identity() -> list[Column]:
+    return [F.xxhash64("doc_id", "text").alias("own"), F.xxhash64("text").alias("text_hash")]
+
+
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``text_hash`` (of the whole text) and ``fingerprint`` (long) per row."""
+    """``doc_id``, ``own``, ``text_hash`` and ``fingerprint`` (long) per row.
+
+    ``own`` and ``text_hash`` are shared by rows that agree in id and text.
+    """
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = [fingerprint(t.as_py(), words) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(marks, pa.int64())],
-                names=["doc_id", "text_hash", "fingerprint"],
+                [batch["doc_id"], batch["own"], batch["text_hash"], pa.array(marks, pa.int64())],
+                names=["doc_id", "own", "text_hash", "fingerprint"],
             )
 
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
+        *_identity(),
         text_bytes().alias("text"),
-    ).mapInArrow(of_batch, "doc_id long, text_hash long, fingerprint long")
+    ).mapInArrow(of_batch, "doc_id long, own long, text_hash long, fingerprint long")
 
 
 def chain_budgets(max_bits: int, segments: int) -> list[int]:
@@ -140,9 +147,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Fingerprint and component of every document.
 
-    One row per input row: ``doc_id``, ``text_hash``, ``mark`` (the fingerprint as
-    a long), ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
-    ``doc_id`` that a chain of links reaches.  Documents without words share
+    One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and
+    ``component_id``, the smallest ``doc_id`` that a chain of links reaches; besides
+    ``root``, the component's smallest fingerprint, and the row's hashes.  Documents without words share
     fingerprint 0 and link to each other.  Rows without a ``doc_id`` take part, but
     never name a component; it is null if all its rows lack one.  Exact copies
     meet in one fingerprint before any comparison.
@@ -155,11 +162,25 @@ def near_duplicates(
     )
     rooted = least.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    components = rooted.join(names, "root").select("fingerprint", "component_id")
+    components = rooted.join(names, "root").select("fingerprint", "root", "component_id")
     return marks.join(components, "fingerprint").select(
         "doc_id",
-        "text_hash",
-        F.col("fingerprint").alias("mark"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
+        "root",
+        "own",
+        "text_hash",
     )
+
+
+def without_near_duplicates(docs: DataFrame, **limits) -> DataFrame:
+    """One document of each component, all columns kept: the one that names it.
+
+    Of rows that share the smallest ``doc_id``, the one with the smallest text hash
+    stays, and one of those that agree in both.  ``limits`` go to ``near_duplicates``.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "own")).alias("first")
+    named = near_duplicates(docs, **limits).groupBy("root").agg(first).select("first.own", "first.text_hash")
+    identity = ["own", "text_hash"]
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *_identity())
+    return rows.join(named, identity, "left_semi").dropDuplicates(identity).select("row.*")
