@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm import line_dedup, mixing, packing, simhash, toxicity
+from receiptlens.llm import line_dedup, mixing, neighbours, packing, quality_rules, simhash, toxicity
 from receiptlens.llm.labels import held_out
 from receiptlens.llm.tables import read_table
 
@@ -47,3 +47,29 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document's text and whether the quality rules keep it."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return quality_rules.judge(docs, labels).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by the votes of similar labelled ones."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return neighbours.learn(docs, labels).score(docs).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= neighbours.GOOD_FROM).cast("int").alias("predicted"),
+    )
