@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm import line_dedup, mixing, neighbours, packing, quality_rules, simhash, toxicity
+from receiptlens.llm import (
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    prefix_forest,
+    pseudonyms,
+    quality_rules,
+    simhash,
+    toxicity,
+    training_order,
+)
 from receiptlens.llm.labels import held_out
 from receiptlens.llm.tables import read_table
 
@@ -73,3 +84,22 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("quality").alias("score"),
         (F.col("quality") >= neighbours.GOOD_FROM).cast("int").alias("predicted"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return prefix_forest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document's text with personal values replaced by linked pseudonyms.
+
+    Anyone with the ``key`` can test guesses; production runs pass a secret one.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    return pseudonyms.pseudonymised(docs, key).select("row.doc_id", "text", "n_replaced")
+
+
+def training_sequences(spark: SparkSession, tables_dir: str, key: str = "epoch-1") -> DataFrame:
+    """All documents as token sequences in the order of training."""
+    return training_order.materialise(read_table(spark, tables_dir, "documents"), key)
