@@ -12,13 +12,13 @@ times.  The runs' side of a join is never shuffled again.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.llm.tables import stored, text_or_empty
 from receiptlens.llm.words import WHITE_SPACE
+from receiptlens.sources.storage import shared_dir
 
 #: Documents a line must be found in to be dropped everywhere.
 COMMON_IN = 10
@@ -50,15 +50,17 @@ def _keys(text: Column) -> Column:
 
 
 class LineRuns:
-    """Runs of line hashes with their document counts, on the cluster's warehouse.
+    """Runs of line hashes with their document counts, on the cluster's shared storage.
 
     ``common_in`` is the number of documents that makes a line common.  ``buckets``
-    defaults to the session's number of shuffle partitions.
+    defaults to the session's number of shuffle partitions.  Runs are catalog tables
+    while the store is open, so that joins know how they are bucketed.
     """
 
     def __init__(self, spark: SparkSession, common_in: int = COMMON_IN, buckets: int | None = None):
         self.spark, self.common_in = spark, common_in
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.folder = f"{shared_dir(spark)}/lines-{uuid.uuid4().hex}"
         self.levels: list[list[str]] = []
 
     def add(self, docs: DataFrame) -> None:
@@ -66,36 +68,40 @@ class LineRuns:
         lines = docs.select(F.explode(_keys(text_or_empty())).alias("line"))
         counts = lines.groupBy("line").agg(F.count(F.lit(1)).alias("docs"))
         counts = counts.repartition(self.buckets, "line")
-        for run in self._runs():
-            counts = counts.join(run.where(F.col("docs") >= self.common_in), "line", "left_anti")
+        for run in sum(self.levels, []):
+            known = self.spark.table(run).where(F.col("docs") >= self.common_in)
+            counts = counts.join(known, "line", "left_anti")
         self._write(counts, 0)
 
     def common(self) -> DataFrame:
         """Hashes (``line``) of all lines found in at least ``common_in`` documents."""
-        return self._merged(self._runs()).where(F.col("docs") >= self.common_in).select("line")
+        return self._merged(sum(self.levels, [])).where(F.col("docs") >= self.common_in).select("line")
 
     def close(self) -> None:
-        """Drop the runs' tables."""
+        """Take the runs out of the catalog."""
         for table in sum(self.levels, []):
             self.spark.sql(f"DROP TABLE {table}")
         self.levels = []
 
-    def _runs(self) -> list[DataFrame]:
-        return [self.spark.table(t) for level in self.levels for t in level]
+    def _merged(self, runs: list[str]) -> DataFrame:
+        """The runs' files as one table, counts added up.
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, runs).groupBy("line").agg(F.sum("docs").alias("docs"))
+        They are read as files, not as tables: Spark 4.1 takes a union of bucketed tables
+        for partitioned by bucket when it is not, and would not add up their counts.
+        """
+        files = self.spark.read.schema("line binary, docs long").parquet(*[f"{self.folder}/{run}" for run in runs])
+        return files.groupBy("line").agg(F.sum("docs").alias("docs"))
 
     def _write(self, counts: DataFrame, level: int) -> None:
         table = f"line_run_{uuid.uuid4().hex}"
-        counts.write.bucketBy(self.buckets, "line").sortBy("line").saveAsTable(table)
+        sorted_run = counts.write.bucketBy(self.buckets, "line").sortBy("line")
+        sorted_run.option("path", f"{self.folder}/{table}").saveAsTable(table)
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(table)
         if len(self.levels[level]) == FAN_IN:
             full, self.levels[level] = self.levels[level], []
-            merged = self._merged([self.spark.table(t) for t in full])
+            merged = self._merged(full)
             self._write(merged.repartition(self.buckets, "line"), level + 1)
             for old in full:
                 self.spark.sql(f"DROP TABLE {old}")
