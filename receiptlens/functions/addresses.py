@@ -27,13 +27,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One blank: space or tab, optionally preceded by CR LF (a folded line).
-_BLANK = r"(?:(?:\r\n)?[ \t])"
-_BLANKS = _BLANK + "*+"
+_BLANKS = r"(?:(?:\r\n)?[ \t])*+"
 # RFC 822 specials, written for use inside a character class.
 _SPECIALS = r"()<>@,;:\\\".\[\]"
-# An atom is a run of characters that are neither specials, space, nor the
-# control codes 0-25; it must end at a blank, the end of input or a special.
-_ATOM = rf"[^{_SPECIALS} \x00-\x19]++(?:{_BLANK}++|\Z|(?=[{_SPECIALS}]))"
+# An atom is a whole run of characters that are neither specials, space, nor the
+# control codes 0-25, with the blanks after it.
+_ATOM_CHAR = rf"[^{_SPECIALS} \x00-\x19]"
+_ATOM = rf"{_ATOM_CHAR}++{_BLANKS}"
 _QUOTED = rf"\"(?:[^\"\\\r]++|\\.|\r\n[ \t])*+\"{_BLANKS}"
 _LITERAL = rf"\[(?:[^\[\]\r\\]++|\\.)*+\]{_BLANKS}"
 _WORD = rf"(?:{_ATOM}|{_QUOTED})"
@@ -51,7 +51,6 @@ _GROUP = rf"{_WORD}*+:{_BLANKS}(?:{_MAILBOX}(?:,{_BLANKS}{_MAILBOX})*+)?;{_BLANK
 #   run, and a start inside a run of atom characters as the start of the run;
 # * right after an atom character, a phrase or group path fares as it did from
 #   that atom's own start, so only an addr-spec can newly begin there.
-_ATOM_CHAR = rf"[^{_SPECIALS} \x00-\x19]"
 _SKIP = rf"(?<![ \t])(?!(?<={_ATOM_CHAR}){_ATOM_CHAR})"
 
 #: Java regular expression matching one RFC 822 address with its blanks.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 _ISO = (
     r"^\d{4}-\d{2}-\d{2}"
     r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
-    r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?$"
+    r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?\z"
 )
 
 # English day and month names, full and abbreviated to three letters.
@@ -43,7 +43,7 @@ _MONTH_ORDER = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 _CTIME = (
     rf"(?i)^(?:{_WEEKDAYS}) +(?:{_MONTHS}) +\d{{1,2}} +"
-    r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d +\d{4}$"
+    r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d +\d{4}\z"
 )
 
 
@@ -59,7 +59,7 @@ def _iso_instant(s: Column) -> Column:
         F.lit("."),
         F.when(fraction == "", F.lit("0")).otherwise(fraction),
     ).try_cast("decimal(8,6)")
-    offset = F.regexp_extract(s, r"[+-]\d{2}:\d{2}$", 0)
+    offset = F.regexp_extract(s, r"[+-]\d{2}:\d{2}\z", 0)
     zone = F.when(offset == "", F.lit("UTC")).otherwise(offset)
     has_time = F.length(s) > 10
     return F.try_make_timestamp(

@@ -7,10 +7,8 @@ Scale: opens are skewed (one receipt can carry a third of them).  Wherever the
 answer only needs counts or the set of opened receipts, opens are first
 aggregated per ``receipt_id`` (partial aggregation collapses a hot key to one
 row per map task) and only that tally is joined, so the hot key never crosses
-a shuffle as rows.  Row-level joins split hot receipt ids off: their few
-receipt rows are broadcast to the hot opens, which then never shuffle, and
-the remaining opens take the ordinary shuffled join (where AQE's skew-join
-split still guards against milder skew).
+a shuffle as rows.  Row-level joins are ordinary shuffled joins, whose hot
+receipt ids adaptive execution splits over several tasks.
 """
 
 from __future__ import annotations
@@ -18,13 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receiptlens.operators.skew import (
-    DEFAULT_HOT_ROWS,
-    DEFAULT_SAMPLE,
-    MAX_BROADCAST_KEYS,
-    heavy_keys,
-)
-
 OPEN_KEY = "receipt_id"
 RECEIPT_KEY = "id"
 
@@ -47,48 +38,7 @@ def named_receipt_ids(opens: DataFrame) -> DataFrame:
     return opens.select(OPEN_KEY).distinct()
 
 
-def hot_receipt_ids(
-    lines: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, sample: float = DEFAULT_SAMPLE
-) -> DataFrame:
-    """Receipt ids named by at least ``hot_rows`` of the given open lines.
-
-    Any open lines will do (the raw feed is cheapest: one column is read);
-    the result only steers work between the two join paths.
-    """
-    return heavy_keys(lines.where(F.col(OPEN_KEY).isNotNull()), OPEN_KEY, hot_rows, sample)
-
-
-def split_hot_join(
-    opens: DataFrame,
-    receipts: DataFrame,
-    how: str,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    sample: float = DEFAULT_SAMPLE,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Join opens to receipts (``receipt_id = _rid``), splitting off hot ids.
-
-    ``receipts`` must carry its key as ``_rid`` and be unique on it.  Hot
-    receipt ids come from ``hot`` or else from a sample of ``opens``; when
-    there are none, or too many to broadcast, this is the plain shuffled join.
-    """
-    if hot is None:
-        hot = hot_receipt_ids(opens, hot_rows, sample)
-    n_hot = hot.count()
-    cond = opens[OPEN_KEY] == receipts["_rid"]
-    if n_hot == 0 or n_hot > MAX_BROADCAST_KEYS:
-        return opens.join(receipts, cond, how)
-    flag = F.broadcast(hot.select(F.col(OPEN_KEY).alias("_hot_key"), F.lit(True).alias("_hot")))
-    tagged = opens.join(flag, opens[OPEN_KEY] == flag["_hot_key"], "left")
-    hot_opens = tagged.where(F.col("_hot")).select(*opens.columns)
-    cold_opens = tagged.where(F.col("_hot").isNull()).select(*opens.columns)
-    hot_receipts = receipts.join(flag, receipts["_rid"] == flag["_hot_key"], "left_semi")
-    near = hot_opens.join(F.broadcast(hot_receipts), hot_opens[OPEN_KEY] == hot_receipts["_rid"], how)
-    far = cold_opens.join(receipts, cold_opens[OPEN_KEY] == receipts["_rid"], how)
-    return near.unionByName(far)
-
-
-def opens_with_receipt(opens: DataFrame, receipts: DataFrame, **split) -> DataFrame:
+def opens_with_receipt(opens: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every open paired with the receipt it names; unmatched opens drop."""
     o = opens.select(
         F.col("id").alias("open_id"), F.col("date").alias("open_date"), OPEN_KEY
@@ -97,7 +47,7 @@ def opens_with_receipt(opens: DataFrame, receipts: DataFrame, **split) -> DataFr
     r = receipts.select(
         F.col(RECEIPT_KEY).alias("_rid"), F.col("date").alias("receipt_date"), *carried
     )
-    return split_hot_join(o, r, "inner", **split).drop("_rid")
+    return o.join(r, o[OPEN_KEY] == r["_rid"]).drop("_rid")
 
 
 def receipts_with_tally(receipts: DataFrame, opens: DataFrame) -> DataFrame:
@@ -143,8 +93,8 @@ def unopened_receipts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
-def orphan_opens(opens: DataFrame, receipts: DataFrame, **split) -> DataFrame:
+def orphan_opens(opens: DataFrame, receipts: DataFrame) -> DataFrame:
     """Opens naming no receipt, NULL receipt ids included."""
     r = receipts.select(F.col(RECEIPT_KEY).alias("_rid"))
     o = opens.select("id", "date", OPEN_KEY)
-    return split_hot_join(o, r, "left_anti", **split)
+    return o.join(r, o[OPEN_KEY] == r["_rid"], "left_anti")

@@ -10,10 +10,9 @@ any file order, partitioning or task retry.
 
 Scale: the top-1 query is ``row_number() = 1``, which Spark evaluates with a
 partial ``WindowGroupLimit`` before the shuffle, so even a key with billions of
-rows sends one row per map task.  Full ranking (for history) partitions by key;
-keys holding more than ``hot_rows`` rows are split off and ranked by a
-range-partitioned global sort instead, so no task ever holds all versions of a
-hot key.
+rows sends one row per map task.  Full ranking (for history) numbers the versions
+of a key within each hour of their dates and adds the versions of its later
+hours, so the versions of one key spread over as many tasks as they have hours.
 """
 
 from __future__ import annotations
@@ -21,83 +20,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptlens.operators.skew import (
-    DEFAULT_HOT_ROWS,
-    DEFAULT_SAMPLE,
-    MAX_BROADCAST_KEYS,
-    heavy_keys,
-)
 from receiptlens.sources.feeds import RANK_COLUMN, FeedSpec
-from receiptlens.sources.storage import shared_dir
 
 
-def _window(spec: FeedSpec, *extra_partition: str):
-    return Window.partitionBy(*extra_partition, spec.key).orderBy(*spec.version_order())
+def _window(spec: FeedSpec):
+    return Window.partitionBy(spec.key).orderBy(*spec.version_order())
 
 
-def _rank_by_window(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    return df.withColumn(RANK_COLUMN, (F.row_number().over(_window(spec)) - 1).cast("int"))
-
-
-def _rank_by_global_sort(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Rank rows of a few very large groups without a per-group task.
-
-    Rows are range-partitioned on (key, version order) and sorted, so a hot key
-    spans several partitions.  A row's rank is its position inside its
-    partition plus the rows of the same key in earlier partitions, taken from
-    a small table of per-partition counts (at most hot keys + partitions rows).
-
-    Partition and position are stored with the rows by a reliable checkpoint
-    in the shared folder before they are used twice, so a task retried on
-    another executor can never see a different layout.
-    """
-    key = spec.key
-    order = [F.col(key).asc_nulls_first(), *spec.version_order()]
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = spark.sparkContext.defaultParallelism
-    placed = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn(
-            "_pos",
-            F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33),
-        )
-        .checkpoint(eager=True)
-    )
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (
-        placed.groupBy("_pid", key)
-        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .select(F.col("_pid").alias("_cpid"), F.col(key).alias("_ckey"), "_first", "_offset")
+def rank_versions(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every row of a cleaned feed with ``row_num``, its 0-based version rank."""
+    # Keys without NULLs let the counts join on the window's own partitioning.
+    key = F.coalesce(F.concat(F.lit("="), F.col(spec.key)), F.lit(""))
+    hour = F.coalesce(F.floor(F.unix_micros("date") / 3_600_000_000), F.lit(-(1 << 62)))
+    rows = df.select(*spec.columns, key.alias("_key"), hour.alias("_hour"))
+    upto = Window.partitionBy("_key").orderBy(F.desc("_hour"))
+    newer = (
+        rows.groupBy("_key", "_hour")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_key", "_hour", (F.sum("_rows").over(upto) - F.col("_rows")).alias("_newer"))
     )
-    joined = placed.join(
-        F.broadcast(counts),
-        (placed["_pid"] == counts["_cpid"]) & placed[key].eqNullSafe(counts["_ckey"]),
+    within = Window.partitionBy("_key", "_hour").orderBy(*spec.version_order())
+    return (
+        rows.withColumn("_place", F.row_number().over(within))
+        .join(newer, ["_key", "_hour"])
+        .select(*spec.columns, (F.col("_newer") + F.col("_place") - 1).cast("int").alias(RANK_COLUMN))
     )
-    rank = (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int")
-    return joined.select(*df.columns, rank.alias(RANK_COLUMN))
-
-
-def rank_versions(
-    df: DataFrame,
-    spec: FeedSpec,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    sample: float = DEFAULT_SAMPLE,
-) -> DataFrame:
-    """Every row of a cleaned feed with ``row_num``, its 0-based version rank."""
-    base = df.select(*spec.columns)
-    hot = heavy_keys(base, spec.key, hot_rows, sample)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_BROADCAST_KEYS:
-        return _rank_by_window(base, spec)
-    flag = F.broadcast(hot.select(F.col(spec.key).alias("_hot_key"), F.lit(True).alias("_hot")))
-    tagged = base.join(flag, base[spec.key].eqNullSafe(flag["_hot_key"]), "left")
-    cold = tagged.where(F.col("_hot").isNull()).select(*spec.columns)
-    warm = tagged.where(F.col("_hot")).select(*spec.columns)
-    return _rank_by_window(cold, spec).unionByName(_rank_by_global_sort(warm, spec))
 
 
 def latest_per_key(df: DataFrame, spec: FeedSpec, columns: list[str] | None = None) -> DataFrame:

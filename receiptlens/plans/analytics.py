@@ -9,7 +9,7 @@ session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions import email_domain, fold_domain
@@ -26,6 +26,7 @@ from receiptlens.operators.quantiles import approx_percentiles, exact_percentile
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_MINUTE = 60_000_000
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -272,9 +273,9 @@ def time_to_first_open(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
-def opens_before_receipt(receipts: DataFrame, opens: DataFrame, **split) -> DataFrame:
+def opens_before_receipt(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Opens dated strictly before the receipt they open."""
-    pairs = opens_with_receipt(opens, receipts, **split)
+    pairs = opens_with_receipt(opens, receipts)
     return pairs.where(F.col("open_date") < F.col("receipt_date")).select(
         "open_id",
         "receipt_id",
@@ -347,3 +348,45 @@ def open_funnel_by_day(receipts: DataFrame, opens: DataFrame, within_days=(1, 7,
     return joined.groupBy(utc_day("date").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("receipts"), *counts
     )
+
+
+def duplicate_open_rate(receipts: DataFrame, opens: DataFrame) -> DataFrame:
+    """Per opened receipt: opens at most 60 seconds apart from another one.
+
+    Opens of one receipt are first counted per minute.  Two in the same minute are
+    always close; a lone one is compared with the nearest opens of the minutes before
+    and after.  A receipt with most of the opens thus costs one row per minute.
+    """
+    minute = F.floor(F.unix_micros("date") / F.lit(_MICROS_PER_MINUTE))
+    minutes = (
+        opens.where(F.col(OPEN_KEY).isNotNull())
+        .groupBy(OPEN_KEY, minute.alias("minute"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
+    )
+    in_order = Window.partitionBy(OPEN_KEY).orderBy("minute")
+    before = seconds_between(F.col("first"), F.lag("last").over(in_order))
+    after = seconds_between(F.lead("first").over(in_order), F.col("last"))
+    close = (
+        F.when(F.col("minute").isNull(), 0)
+        .when((F.col("n") > 1) | (before <= 60) | (after <= 60), F.col("n"))
+        .otherwise(0)
+    )
+    per = (
+        minutes.withColumn("close", close)
+        .groupBy(OPEN_KEY)
+        .agg(F.sum("n").alias("opens"), F.sum("close").alias("duplicate_opens"))
+    )
+    return per.join(receipts, per[OPEN_KEY] == receipts["id"], "left_semi").select(
+        OPEN_KEY, "opens", "duplicate_opens", (F.col("duplicate_opens") / F.col("opens")).alias("duplicate_rate")
+    )
+
+
+def brand_engagement_trend(receipts: DataFrame, opens: DataFrame) -> DataFrame:
+    """Open rate of each brand's receipts by the ISO week (UTC) they were sent in."""
+    dated = receipts_with_tally(receipts, opens).where(F.col("date").isNotNull())
+    opened = F.count_if(F.col("opens") > 0)
+    return dated.groupBy("brand_id", utc_week_start("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        opened.alias("opened_receipts"),
+        (opened / F.count(F.lit(1))).alias("open_rate"),
+    )

@@ -34,7 +34,7 @@ from receiptlens.plans import analytics, quality
 from receiptlens.plans.loading import quarantine_receipts, typed_receipt_tables, write_ranked
 from receiptlens.plans.propensity import score_receipts
 from receiptlens.sources.archives import scan_archives
-from receiptlens.sources.feeds import OPENS, RECEIPTS, clean, read_feed_table, spread
+from receiptlens.sources.feeds import OPENS, RECEIPTS, clean, read_feed_table
 from receiptlens.sources.storage import TableStore, shared_dir
 
 #: Instant used by the snapshot job unless another is given.
@@ -54,7 +54,7 @@ def open_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(tables_dir, "feed_archives")))
+    return spark.read.parquet(table_path(tables_dir, "feed_archives"))
 
 
 #: Receipt columns for answers that never read the recipient address.
@@ -211,19 +211,14 @@ def history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- matching
 
 
-def _hot_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hot receipt ids estimated from the raw open lines (one column read)."""
-    return matching.hot_receipt_ids(open_feed(spark, tables_dir))
-
-
 def opens_with_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, o = _both(spark, tables_dir)
-    return matching.opens_with_receipt(o, r, hot=_hot_receipts(spark, tables_dir))
+    return matching.opens_with_receipt(o, r)
 
 
 def orphan_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, o = _both(spark, tables_dir)
-    return matching.orphan_opens(o, r, hot=_hot_receipts(spark, tables_dir))
+    return matching.orphan_opens(o, r)
 
 
 def opened_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +305,7 @@ def time_to_first_open(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def opens_before_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, o = _both(spark, tables_dir, addresses=False)
-    return analytics.opens_before_receipt(r, o, hot=_hot_receipts(spark, tables_dir))
+    return analytics.opens_before_receipt(r, o)
 
 
 def daily_receipts_and_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,14 +353,24 @@ def table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Receipt tables written into typed catalog tables; current read back."""
+    """Receipt tables written into typed catalog tables; current read back.
+
+    The target is written twice, as a nightly job would: the first run creates it, the
+    second keeps its definition and replaces the rows.  Values that the types reject are
+    stored beside it as ``receipt_events_rejected``.  The run's catalog entries are
+    dropped at the end; its files stay.
+    """
+    store = run_store(spark, "typed")
     ranked = _rank(clean(receipt_feed(spark, tables_dir), RECEIPTS, keep_file=False), RECEIPTS)
-    tag = uuid.uuid4().hex[:12]
-    root = f"{shared_dir(spark)}/receiptlens/typed-{tag}"
-    current, _ = typed_receipt_tables(
-        spark, current_rows(ranked), _superseded(ranked), root, prefix=f"typed_{tag}_"
-    )
-    return current
+    write_ranked(spark, ranked, RECEIPTS, store)
+    current, history = store.read(spark, RECEIPTS.family), store.read(spark, RECEIPTS.history_table)
+    prefix = f"typed_{uuid.uuid4().hex[:12]}_"
+    for _ in range(2):
+        _, rejected = typed_receipt_tables(spark, current, history, f"{store.root}/typed", prefix)
+    store.replace(rejected, "receipt_events_rejected")
+    for table in (RECEIPTS.family, RECEIPTS.history_table):
+        spark.sql(f"DROP TABLE {prefix}{table}")
+    return store.read(spark, f"typed/{RECEIPTS.family}")
 
 
 def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,3 +381,13 @@ def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def open_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily receipts and how many were first opened within 1, 7 and 30 days."""
     return analytics.open_funnel_by_day(*_both(spark, tables_dir, addresses=False))
+
+
+def duplicate_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each receipt's opens that came within a minute of another one."""
+    return analytics.duplicate_open_rate(*_both(spark, tables_dir, addresses=False))
+
+
+def brand_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open rate per brand and week in which its receipts were sent."""
+    return analytics.brand_engagement_trend(*_both(spark, tables_dir, addresses=False))

@@ -47,6 +47,7 @@ def receipt_features(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """One row per current receipt: label (opened), features and split."""
     per = receipts_with_tally(receipts, opens)
     amount = F.col("trans_amt").cast("double")
+    hours = F.floor(F.unix_micros("date") / 3_600_000_000)  # since 1970 in UTC
     bucket = F.pmod(F.xxhash64(F.coalesce(F.col("id"), F.lit(""))), F.lit(10))
     return per.select(
         "id",
@@ -54,8 +55,8 @@ def receipt_features(receipts: DataFrame, opens: DataFrame) -> DataFrame:
         F.coalesce(fold_domain(email_domain("email_address")), F.lit("<null>")).alias("domain"),
         F.coalesce(F.log1p(amount), F.lit(0.0)).alias("log_amount"),
         F.col("trans_amt").isNull().cast("double").alias("amount_missing"),
-        F.coalesce(F.hour("date").cast("string"), F.lit("<null>")).alias("hour"),
-        F.coalesce(F.dayofweek("date").cast("string"), F.lit("<null>")).alias("weekday"),
+        F.coalesce(F.pmod(hours, F.lit(24)).cast("string"), F.lit("<null>")).alias("hour"),
+        F.coalesce(F.pmod(F.floor(hours / 24), F.lit(7)).cast("string"), F.lit("<null>")).alias("weekday"),
         (F.col("opens") > 0).cast("double").alias("label"),
         F.when(bucket < HOLD_OUT_BUCKETS, F.lit("held_out")).otherwise(F.lit("train")).alias("split"),
     )

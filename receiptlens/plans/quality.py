@@ -7,7 +7,7 @@ shuffle small however skewed the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions import (
@@ -94,8 +94,14 @@ def parse_outcomes(receipt_raw: DataFrame, open_raw: DataFrame) -> DataFrame:
 
 
 def _file_quality(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    cols = [*spec.columns, FILE_COLUMN]
-    lines = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    # Lines are told apart by a hash, so long payloads never cross a shuffle.  Lengths
+    # keep values from running into each other, and NULL from looking empty.
+    fields = [F.coalesce(F.concat(F.length(c), F.lit(":"), c), F.lit("-")) for c in spec.columns]
+    lines = (
+        raw.select(FILE_COLUMN, "id", "date", F.sha2(F.concat(*fields), 256).alias("_line"))
+        .groupBy(FILE_COLUMN, "id", "date", "_line")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
     bad = F.col("date").isNotNull() & normalize_timestamp("date").isNull()
     per_id = lines.groupBy(FILE_COLUMN, "id").agg(
         F.sum("_c").alias("_rows"),
@@ -189,9 +195,12 @@ def amount_corrections(ranked: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_as_of(cleaned: DataFrame, instant) -> DataFrame:
-    """Receipts as they stood at ``instant``: newest version dated at or before it."""
-    t = F.lit(instant).cast("timestamp") if not hasattr(instant, "_jc") else instant
+def snapshot_as_of(cleaned: DataFrame, instant: Column | str) -> DataFrame:
+    """Receipts as they stood at ``instant``: newest version dated at or before it.
+
+    A text is read as feed dates are: UTC unless it names another zone.
+    """
+    t = instant if isinstance(instant, Column) else normalize_timestamp(F.lit(instant))
     dated = cleaned.where(F.col("date").isNotNull() & (F.col("date") <= t))
     return latest_per_key(dated, RECEIPTS)
 
@@ -199,29 +208,25 @@ def snapshot_as_of(cleaned: DataFrame, instant) -> DataFrame:
 def late_versions(cleaned_with_files: DataFrame) -> DataFrame:
     """Lines that arrived after a newer version of the same id was delivered.
 
-    Per (id, file) the newest date is kept, and a running maximum over the
-    id's files in name order gives, for each file, the newest date delivered
-    up to it.  Each id's files then become one summary row: the list of
-    (file, running maximum) in name order, one entry per file.  Lines join
-    their id's summary (one row per id, so a hot id's lines can be split
-    across tasks by the skew-join handling) and pick, row by row, the first
-    file whose running maximum exceeds their date; the line is late when that
-    file sorts before its own.
+    For each line the first file (by name) that holds a later date of its id is found
+    among the id's lines of the same hour, and among those of its later hours by one
+    row per hour.  An id with most of the lines spreads over as many tasks as hours.
     """
     lines = cleaned_with_files.where(F.col("id").isNotNull() & F.col("date").isNotNull()).select(
-        "id", "date", FILE_COLUMN
+        "id", "date", FILE_COLUMN, F.floor(F.unix_micros("date") / 3_600_000_000).alias("_hour")
+    )
+    later_hours = Window.partitionBy("id").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        lines.groupBy("id", "_hour")
+        .agg(F.min(FILE_COLUMN).alias("_file"))
+        .select("id", "_hour", F.min("_file").over(later_hours).alias("_later"))
     )
-    files = lines.groupBy("id", FILE_COLUMN).agg(F.max("date").alias("_fmax"))
-    upto = Window.partitionBy("id").orderBy(FILE_COLUMN).rowsBetween(Window.unboundedPreceding, 0)
-    entry = F.struct(F.col(FILE_COLUMN).alias("f"), F.col("_pm").alias("pm"))
-    summary = (
-        files.withColumn("_pm", F.max("_fmax").over(upto))
-        .groupBy(F.col("id").alias("_sid"))
-        .agg(F.array_sort(F.collect_list(entry)).alias("_files"))
+    later_dates = (
+        Window.partitionBy("id", "_hour").orderBy(-F.unix_micros("date")).rangeBetween(Window.unboundedPreceding, -1)
     )
-    joined = lines.join(summary, lines["id"] == summary["_sid"])
-    newer = F.filter("_files", lambda x: x["pm"] > F.col("date"))
-    found = joined.select("id", "date", FILE_COLUMN, F.get(newer, 0)["f"].alias("superseded_in"))
-    return found.where(
-        F.col("superseded_in").isNotNull() & (F.col("superseded_in") < F.col(FILE_COLUMN))
+    found = (
+        lines.withColumn("_within", F.min(FILE_COLUMN).over(later_dates))
+        .join(hours, ["id", "_hour"])
+        .select("id", "date", FILE_COLUMN, F.least("_within", "_later").alias("superseded_in"))
     )
+    return found.where(F.col("superseded_in") < F.col(FILE_COLUMN))

@@ -129,21 +129,6 @@ def clean(raw: DataFrame, spec: FeedSpec, keep_file: bool = True) -> DataFrame:
     return raw.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core.
-
-    Large inputs already arrive in many splits and pass through untouched, so
-    this adds no shuffle at scale; a tiny single-split table would otherwise
-    clean on one core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed_table(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     """Raw feed lines stored as a table (one row per CSV line, plus file_name)."""
-    df = spark.read.parquet(path).select(*spec.columns, FILE_COLUMN)
-    return spread(df)
+    return spark.read.parquet(path).select(*spec.columns, FILE_COLUMN)

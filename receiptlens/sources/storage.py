@@ -2,12 +2,14 @@
 
 Jobs write their tables under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or a folder the caller passes).  The setting is read
-from the session; a session without it (a test, a laptop) gets a fresh local
-folder, the only case where one is made.
+from the session; a local session without it (a test, a laptop) gets a fresh local
+folder, and a cluster session without it is an error, since its executors would
+write to folders of their own.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 from dataclasses import dataclass, field
 
@@ -28,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="receiptlens-")
     spark.sparkContext.setCheckpointDir(local)
     return local

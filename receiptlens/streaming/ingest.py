@@ -3,9 +3,9 @@
 Each job reads ``<folder>/<family>_*.csv`` with Spark's file stream source,
 whose checkpoint records which files every micro-batch holds, so a restart
 neither loses nor repeats a file.  Micro-batches are applied with
-``foreachBatch``; the micro-batch id is used as the version number of the
-tables it writes, so a batch replayed after a failure rewrites the same
-version and commits it once (see ``merging.VersionedTables``).
+``foreachBatch``.  One replayed after a failure changes nothing: feed tables skip
+files they hold, whichever run or stream brought them, and result tables remember
+the stream and micro-batch they come from.
 
 Jobs run with an ``availableNow`` trigger by default: they process every file
 present and stop, which suits scheduled runs; pass ``continuous=True`` to keep
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from receiptlens.plans.analytics import brand_interactions, utc_hour_start
-from receiptlens.plans.merging import VersionedTables, merge_batch
+from receiptlens.plans.merging import MergedTables, ReplacedTables
 from receiptlens.sources.csv_files import CSV_OPTIONS, feed_glob
 from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RECEIPTS, FeedSpec, clean
 from receiptlens.functions import normalize_timestamp
@@ -46,6 +46,11 @@ def _start(df: DataFrame, checkpoint: str, handler, continuous: bool, mode: str
     return writer.start()
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream when it first starts from a checkpoint folder."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
+
+
 def _files_of(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select(FILE_COLUMN).distinct().collect()]
 
@@ -53,8 +58,7 @@ def _files_of(batch: DataFrame) -> list[str]:
 def ingest_feed(
     spark: SparkSession,
     folder: str,
-    spec: FeedSpec,
-    tables: VersionedTables,
+    tables: MergedTables,
     checkpoint: str,
     files_per_trigger: int | None = None,
     continuous: bool = False,
@@ -62,11 +66,9 @@ def ingest_feed(
     """Keep a feed's current and history tables up to date as files arrive."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        files = _files_of(batch)
-        if files:
-            merge_batch(spark, tables, batch, files, spec, n=epoch)
+        tables.merge(batch, _files_of(batch))
 
-    return _start(feed_stream(spark, folder, spec, files_per_trigger), checkpoint, apply, continuous)
+    return _start(feed_stream(spark, folder, tables.spec, files_per_trigger), checkpoint, apply, continuous)
 
 
 def _common(df: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -87,9 +89,9 @@ def _split(batch: DataFrame, spec: FeedSpec) -> DataFrame:
 def brand_ranking_stream(
     spark: SparkSession,
     folder: str,
-    receipts: VersionedTables,
-    opens: VersionedTables,
-    ranking: VersionedTables,
+    receipts: MergedTables,
+    opens: MergedTables,
+    ranking: ReplacedTables,
     checkpoint: str,
     files_per_trigger: int | None = None,
     continuous: bool = False,
@@ -107,19 +109,13 @@ def brand_ranking_stream(
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            for spec, tables in ((RECEIPTS, receipts), (OPENS, opens)):
-                part = _split(batch, spec)
-                files = _files_of(part)
-                if files:
-                    merge_batch(spark, tables, part, files, spec, n=epoch)
+            for tables in (receipts, opens):
+                part = _split(batch, tables.spec)
+                tables.merge(part, _files_of(part))
         finally:
             batch.unpersist()
-        r = receipts.read(spark, RECEIPTS.family)
-        o = opens.read(spark, OPENS.family)
-        if r is None or o is None:
-            return
-        ranking.write(brand_interactions(r, o), epoch, "brand_interactions")
-        ranking.commit(spark, epoch, [])
+        ranked = brand_interactions(receipts.current(spark), opens.current(spark))
+        ranking.replace({"brand_interactions": ranked})
 
     return _start(rec.unionByName(opn), checkpoint, apply, continuous)
 
@@ -127,7 +123,7 @@ def brand_ranking_stream(
 def hourly_opens_stream(
     spark: SparkSession,
     folder: str,
-    counts: VersionedTables,
+    counts: ReplacedTables,
     checkpoint: str,
     files_per_trigger: int | None = None,
     continuous: bool = False,
@@ -147,16 +143,15 @@ def hourly_opens_stream(
     )
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        delta = batch.groupBy("hour_start").agg(F.count(F.lit(1)).alias("opens"))
-        prev = _previous(spark, counts, epoch, "hourly_opens")
-        if prev is None:
-            merged = delta
-        else:
-            merged = (
-                prev.unionByName(delta).groupBy("hour_start").agg(F.sum("opens").cast("long").alias("opens"))
-            )
-        counts.write(merged, epoch, "hourly_opens")
-        counts.commit(spark, epoch, [])
+        stream = _stream_id(spark, checkpoint)
+        last = counts.last_epoch(spark, stream)
+        if epoch <= last:
+            return
+        hours = batch.groupBy("hour_start").agg(F.count(F.lit(1)).alias("opens"))
+        if last >= 0:
+            hours = counts.read(spark, "hourly_opens").unionByName(hours)
+            hours = hours.groupBy("hour_start").agg(F.sum("opens").alias("opens"))
+        counts.replace({"hourly_opens": hours}, stream, epoch)
 
     return _start(pairs, checkpoint, apply, continuous)
 
@@ -164,16 +159,16 @@ def hourly_opens_stream(
 def first_seen_stream(
     spark: SparkSession,
     folder: str,
-    seen: VersionedTables,
+    table: str,
     checkpoint: str,
     files_per_trigger: int | None = None,
     continuous: bool = False,
 ) -> StreamingQuery:
     """Per open id: earliest cleaned date and number of lines, kept in state.
 
-    A streaming aggregation in update mode emits the ids a micro-batch
-    changed with their running totals; those rows replace the ids' rows in
-    the stored table.
+    A streaming aggregation in update mode emits the ids a micro-batch changed with
+    their running totals, which are appended to the folder ``table``; ``first_seen``
+    reads it.  A micro-batch thus writes as many rows as it changes ids.
     """
     lines = feed_stream(spark, folder, OPENS, files_per_trigger).select(
         "id", normalize_timestamp("date").alias("date")
@@ -183,19 +178,17 @@ def first_seen_stream(
     )
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        prev = _previous(spark, seen, epoch, "open_first_seen")
-        if prev is None:
-            merged = batch
-        else:
-            merged = prev.join(batch.select("id"), "id", "left_anti").unionByName(batch)
-        seen.write(merged, epoch, "open_first_seen")
-        seen.commit(spark, epoch, [])
+        batch.write.mode("append").parquet(table)
 
     return _start(per_id, checkpoint, apply, continuous, mode="update")
 
 
-def _previous(spark: SparkSession, tables: VersionedTables, epoch: int, name: str) -> DataFrame | None:
-    earlier = [v for v in tables.committed(spark) if v < epoch]
-    if not earlier:
-        return None
-    return tables.read(spark, name, earlier[-1])
+def first_seen(spark: SparkSession, table: str) -> DataFrame:
+    """Latest totals of every open id.
+
+    Totals only move one way, dates back and lines up, so the extremes are the latest
+    ones, also if a replayed micro-batch wrote its rows twice.
+    """
+    return spark.read.parquet(table).groupBy("id").agg(
+        F.min("first_date").alias("first_date"), F.max("lines").alias("lines")
+    )

@@ -88,12 +88,45 @@ def test_time_and_calendar(spark):
     assert weeks[("b1", "2021-03-01")] == 5
 
 
-def test_hot_receipt_split_matches_plain_join(spark):
-    from collections import Counter
+def test_joins_on_a_receipt_with_most_opens(spark):
+    # Made-up feed: one receipt carries 900 of 1,000 opens.
+    lines = [(f"o{i}", "2021-03-04 12:00:00", "r1" if i % 10 else f"x{i}", "{}", "f") for i in range(1000)]
+    r, o = _tables(spark, lines)
+    assert matching.opens_with_receipt(o, r).count() == 900
+    assert matching.orphan_opens(o, r).count() == 100
+
 
+def test_domains_and_brands_by_hand(spark):
+    r, o = _tables(spark)
+    r = r.replace("Bo Li <bo@example.org>", "BO@Example.COM ", "email_address")
+    folded = dict(map(tuple, analytics.domain_interactions(r, o, folded=True).collect()))
+    assert folded == {"example.com": 5, "": 1, None: 1}
+    pairs = {(x.brand_id, x.email_domain): x.interactions for x in analytics.brand_domain_interactions(r, o).collect()}
+    assert pairs == {("b1", "example.com"): 3, ("b1", "Example.COM "): 2, ("b2", ""): 1, ("b3", None): 1}
+    by_domain = {x.email_domain: (x.receipts, x.opened_receipts, x.opens) for x in analytics.domain_engagement(r, o).collect()}
+    assert by_domain["example.com"] == (2, 1, 3)
+    assert by_domain[None] == (2, 1, 1)
+
+
+def test_opens_within_a_minute_of_another(spark):
+    # Made-up opens: a pair across a minute's edge, exactly 60 s and 60.5 s apart, alone, undated.
+    times = {
+        "r1": ["10:00:59", "10:01:01", "10:02:01", "10:03:01.5", "garbage"],
+        "r2": ["11:00:00", "11:05:00"],
+        "r3": ["12:00:00", "12:00:00"],
+        "r99": ["12:00:00", "12:00:00"],
+    }
+    lines = [(f"{r}-{i}", f"2021-03-04 {t}", r, None, "f") for r, ts in times.items() for i, t in enumerate(ts)]
+    receipts, opens = _tables(spark, lines)
+    got = {x.receipt_id: tuple(x)[1:] for x in analytics.duplicate_open_rate(receipts, opens).collect()}
+    assert got == {"r1": (5, 3, 0.6), "r2": (2, 0, 0.0), "r3": (2, 2, 1.0)}
+
+
+def test_engagement_trend_by_week_sent(spark):
     r, o = _tables(spark)
-    plain = Counter(map(tuple, matching.opens_with_receipt(o, r).collect()))
-    split = Counter(map(tuple, matching.opens_with_receipt(o, r, hot_rows=2, sample=1.0).collect()))
-    assert plain == split and sum(plain.values()) == 7
-    orphans = Counter(map(tuple, matching.orphan_opens(o, r, hot_rows=2, sample=1.0).collect()))
-    assert orphans == Counter(map(tuple, matching.orphan_opens(o, r).collect()))
+    got = {(x.brand_id, str(x.week_start)): tuple(x)[2:] for x in analytics.brand_engagement_trend(r, o).collect()}
+    assert got == {
+        ("b1", "2021-03-01"): (2, 2, 1.0),
+        ("b2", "2021-03-01"): (2, 1, 0.5),
+        ("b3", "2021-03-01"): (3, 1, pytest.approx(1 / 3)),
+    }

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from golden import opens_raw, receipts_raw
 from receiptlens.operators.versions import (
@@ -79,17 +80,19 @@ def _check_laws(ranked, cleaned):
     assert without_rank == Counter(tuple(r) for r in cleaned.collect())
 
 
-def test_laws_window_path(spark):
+def test_laws(spark):
     cleaned = clean(_random_feed(spark), RECEIPTS, keep_file=False)
     _check_laws(rank_versions(cleaned, RECEIPTS), cleaned)
 
 
-def test_hot_key_path_equals_window_path(spark):
-    cleaned = clean(_random_feed(spark), RECEIPTS, keep_file=False)
-    split = rank_versions(cleaned, RECEIPTS, hot_rows=20, sample=1.0)
-    plain = rank_versions(cleaned, RECEIPTS)
-    _check_laws(split, cleaned)
-    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
+def test_every_row_is_ranked_whatever_the_row_order(spark):
+    cleaned = clean(_random_feed(spark, n=3000), RECEIPTS, keep_file=False)
+    want = Counter(map(tuple, rank_versions(cleaned, RECEIPTS).collect()))
+    for _ in range(3):
+        shuffled = cleaned.repartition(6, F.rand())  # another order every time it is read
+        ranked = rank_versions(shuffled, RECEIPTS)
+        _check_laws(ranked, cleaned)
+        assert Counter(map(tuple, ranked.collect())) == want
 
 
 def test_ranking_ignores_partitioning(spark):
