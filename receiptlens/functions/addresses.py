@@ -87,3 +87,20 @@ def fold_domain(domain: Column | str) -> Column:
     """Domain with surrounding white space removed and letters lower-cased."""
     domain = F.col(domain) if isinstance(domain, str) else domain
     return F.lower(F.regexp_replace(domain, r"(?U)^\s+|\s+$", ""))
+
+
+# Up to the addr-spec of an address: a group's name, then a display name and route.
+_BEFORE_SPEC = rf"^{_BLANKS}(?:{_WORD}*+:{_BLANKS})?(?:{_WORD}*+<{_BLANKS}(?:{_ROUTE})?)?"
+_QUOTED_OR_BLANK = r"(\"(?:[^\"\\]|\\.)*+\"|\[(?:[^\]\\]|\\.)*+\])|(?:\r\n)?[ \t]"
+
+
+def address_spec(address: Column | str) -> Column:
+    """The bare ``local@domain`` of an extracted address, of a group's first mailbox.
+
+    Blanks outside quotes and brackets are removed and A-Z lower-cased.  ``''`` when there
+    is none, NULL for NULL.
+    """
+    address = F.col(address) if isinstance(address, str) else address
+    spec = F.regexp_extract(address, f"{_BEFORE_SPEC}({_ADDR_SPEC})", 1)
+    bare = F.regexp_replace(spec, _QUOTED_OR_BLANK, "$1")
+    return F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

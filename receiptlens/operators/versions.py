@@ -70,3 +70,17 @@ def superseded_rows(ranked: DataFrame) -> DataFrame:
 def current_rows(ranked: DataFrame) -> DataFrame:
     """Current table from a ranked feed: row_num 0, rank column dropped."""
     return ranked.where(F.col(RANK_COLUMN) == 0).drop(RANK_COLUMN)
+
+
+def change_set(before: DataFrame, after: DataFrame, spec: FeedSpec) -> DataFrame:
+    """What a copy of ranked table ``before`` must insert or update to equal ``after``.
+
+    Rows are named by key and ``row_num``, NULL keys counting as one.  Versions are only
+    ever added, so nothing is deleted.
+    """
+    values = [c for c in spec.columns if c != spec.key]
+    old = before.select(F.col(spec.key).alias("_key"), F.col(RANK_COLUMN).alias("_rank"), F.struct(*values).alias("_old"))
+    same = after[spec.key].eqNullSafe(old["_key"]) & (after[RANK_COLUMN] == old["_rank"])
+    change = F.when(F.col("_rank").isNull(), "insert").when(~F.struct(*values).eqNullSafe(F.col("_old")), "update")
+    changed = after.join(old, same, "left").withColumn("change", change)
+    return changed.where(F.col("change").isNotNull()).select(spec.key, RANK_COLUMN, "change", *values)

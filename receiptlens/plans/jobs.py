@@ -30,7 +30,7 @@ from receiptlens.operators.versions import (
     rank_versions as _rank,
     superseded_rows as _superseded,
 )
-from receiptlens.plans import analytics, quality
+from receiptlens.plans import analytics, quality, recipients
 from receiptlens.plans.loading import quarantine_receipts, typed_receipt_tables, write_ranked
 from receiptlens.plans.propensity import score_receipts
 from receiptlens.sources.archives import scan_archives
@@ -391,3 +391,19 @@ def duplicate_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def brand_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open rate per brand and week in which its receipts were sent."""
     return analytics.brand_engagement_trend(*_both(spark, tables_dir, addresses=False))
+
+
+def classify_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current opens made by mail scanners or prefetching programs, and by people."""
+    return recipients.classify_opens(current_opens(spark, tables_dir, columns=None))
+
+
+def recipient_unread_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each recipient's latest receipts in a row went unread."""
+    return recipients.unread_streaks(*_both(spark, tables_dir))
+
+
+def repair_open_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receipts that orphan opens with damaged receipt ids meant."""
+    r, o = _both(spark, tables_dir, addresses=False)
+    return recipients.repair_links(o, r)
