@@ -60,7 +60,7 @@ def token_pieces(
                 ids = encode(text.as_py().decode("utf-8", "replace")) + DOCUMENT_END
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(own), own))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(own), own if with_ids else None))
             columns = [*zip(*rows)] or [()] * 6
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
