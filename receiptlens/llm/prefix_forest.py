@@ -246,7 +246,7 @@ def _compare(nearest: int):
                 yield pa.RecordBatch.from_arrays(columns, names=["query", "ids", "score"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, held = None, []
+        shard, held, vectors = None, [], None
         for batch in batches:
             numbers, asks = batch["shard"].to_numpy(), np.array(batch["asks"])
             change = np.flatnonzero((np.diff(numbers) != 0) | (np.diff(asks.astype("i1")) != 0)) + 1
@@ -254,12 +254,12 @@ def _compare(nearest: int):
                 if a == b:
                     continue
                 if numbers[a] != shard:
-                    shard, held = numbers[a], []
+                    shard, held, vectors = numbers[a], [], None
                 if not asks[a]:
                     held.append(batch.slice(a, b - a))
                 elif held:
-                    held = [pa.Table.from_batches(held).combine_chunks()] if isinstance(held[0], pa.RecordBatch) else held
-                    yield from answers(held[0], batch.slice(a, b - a))
+                    vectors = vectors or pa.Table.from_batches(held).combine_chunks()
+                    yield from answers(vectors, batch.slice(a, b - a))
 
     return compare
 

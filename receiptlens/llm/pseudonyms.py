@@ -77,7 +77,8 @@ def _refilled(value: Column, digits: Column) -> Column:
     def put(state: Column, char: Column) -> Column:
         is_digit = char.between("0", "9")
         new = F.when(is_digit, F.substr(digits, state["next"], F.lit(1))).otherwise(char)
-        return F.struct(F.concat(state["done"], new).alias("done"), (state["next"] + is_digit.cast("int")).alias("next"))
+        at = state["next"] + is_digit.cast("int")
+        return F.struct(F.concat(state["done"], new).alias("done"), at.alias("next"))
 
     return F.aggregate(F.split(value, ""), start, put, lambda s: s["done"])
 
@@ -126,14 +127,16 @@ def _ip(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a * 256 + b)
     new = permuted(number, 1 << 16, 1 << 16, key, "ip")
-    shown = F.transform(F.array(*map(F.lit, (24, 16, 8, 0))), lambda s: F.pmod(F.call_function("shiftright", new, s), F.lit(256)))
+    shifts = F.array(*map(F.lit, (24, 16, 8, 0)))
+    shown = F.transform(shifts, lambda s: F.pmod(F.call_function("shiftright", new, s), F.lit(256)))
     return F.when(F.array_max(parts) < 256, F.array_join(F.transform(shown, lambda p: p.cast("string")), "."))
 
 
 def _date(value: Column, key: str) -> Column:
     """Another date of the same span of 65,536 days (about 179 years)."""
-    dotted = F.lit("dd.MM.yyyy")
-    layout = F.when(value.contains("-"), F.lit("yyyy-MM-dd")).when(value.contains("."), dotted).otherwise(F.lit("MM/dd/yyyy"))
+    layout = (
+        F.when(value.contains("-"), "yyyy-MM-dd").when(value.contains("."), "dd.MM.yyyy").otherwise("MM/dd/yyyy")
+    )
     day = F.unix_date(F.call_function("try_to_date", value, layout)).cast("long")
     within = F.pmod(day, F.lit(1 << 16))
     new = day - within + permuted(within, 256, 256, key, "date")
@@ -188,8 +191,8 @@ PSEUDONYMS: dict[str, Callable[[Column, str], Column]] = {
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; the value itself if no kind's check accepts it."""
-    kinds = [F.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS[k]})$")), make(value, key)) for k, make in PSEUDONYMS.items()]
-    return F.coalesce(*kinds, value)
+    is_kind = {kind: F.regexp_like(value, F.lit(f"^(?:{pattern})$")) for kind, pattern in PATTERNS.items()}
+    return F.coalesce(*[F.when(is_kind[kind], make(value, key)) for kind, make in PSEUDONYMS.items()], value)
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:

@@ -92,6 +92,8 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGME
     ``max_bits`` is 2: each member names the values one flipped bit away, and
     those that name the same value, at most one per bit, are linked.
     """
+    if 64 % segments or segments <= max_bits:
+        raise ValueError("segments must divide 64 and be more than max_bits")
     width = 64 // segments
     budgets = chain_budgets(max_bits, segments)
     exact = budgets.count(0)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.llm.tables import stored, text_bytes
@@ -104,10 +104,9 @@ def token_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, tokenizer_di
 def in_training_order(sequences: DataFrame, key: str, per_shard: int = PER_SHARD) -> DataFrame:
     """Give every stored sequence its global ``slot``, its ``shard`` and its ``row`` there."""
     counts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    starts = {r["part"]: r["before"] for r in counts.withColumn(
-        "before", F.sum("n").over(Window.orderBy("part")) - F.col("n")
-    ).collect()}
-    total = sequences.count()
+    starts, total = {}, 0
+    for part, n in sorted(counts.collect()):
+        starts[part], total = total, total + n
 
     @F.pandas_udf("long")
     def slot(part: pd.Series, place: pd.Series) -> pd.Series:
@@ -141,7 +140,11 @@ def read_from(spark: SparkSession, path: str, slot: int = 0, per_shard: int = PE
 
 
 def materialise(
-    docs: DataFrame, key: str, length: int = SEQUENCE_TOKENS, per_shard: int = PER_SHARD, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    key: str,
+    length: int = SEQUENCE_TOKENS,
+    per_shard: int = PER_SHARD,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """All documents as sequences in training order, ready for ``write_shards``.
 
