@@ -24,7 +24,7 @@ SPLIT_PATTERN = (
 #: Ids are kept as bytes: little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 #: Words remembered per worker; later words are encoded each time they occur.
-MAX_WORDS = 150_000
+MAX_WORDS = 300_000
 
 
 def vocabulary_file(folder: str | None = None) -> str:
