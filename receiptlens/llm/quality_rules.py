@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs come with a guarantee on good documents lost.
 
 Each rule rejects documents whose measure exceeds a cutoff.  Cutoffs are chosen per
-stratum (band of text length) from a fixed grid, using labelled documents: an
-exact binomial test must show that at most a given share of good documents lies above
-the cutoff.  The tests' error is divided by their number, so all cutoffs hold
-together with the stated confidence, whichever of them is then picked.
+stratum (band of text length) from a fixed grid, using the bad labelled documents and a
+quarter of the good ones.  The other good documents then test a stratum's rules
+together: an exact binomial test must show that they reject at most a given share of
+good documents.  Rules that fail it are loosened step by step until they pass.  As
+looser rules reject a part of the same documents, this needs no correction for the
+number of steps, and 86 good documents without a false rejection suffice.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ SYMBOLS = "#*$%&|<>"
 BANDS = (50, 200, 800, 3000)
 #: Share of a stratum's good documents that all rules together may reject.
 MAX_FALSE_REJECTION = 0.05
-#: Probability that any chosen cutoff breaks its limit.
+#: Probability that any stratum's rules break this limit.
 RISK = 0.05
+#: One good document in so many helps to choose cutoffs; the others test them.
+CHOOSING = 4
 #: Cutoffs to choose from, the same for every rule: shares from 0.1 % to 90 %.
 CUTOFFS = tuple(round(0.001 * 900 ** (i / 29), 6) for i in range(30))
 #: A rule is used where it rejects at least this share of a stratum's bad documents.
@@ -112,40 +116,68 @@ def at_most(successes: int, trials: int, share: float) -> float:
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[tuple[int, str], float]:
-    """The cutoff of every (stratum, rule) that has a certified and useful one.
+    """The cutoff of every (stratum, rule) that has a useful one, certified per stratum.
 
     All labelled documents that may be learnt from count, but those that fail the
-    base rules.  What reaches Spark's driver is a table of counts per stratum, rule
+    base rules.  What reaches Spark's driver are tables of counts per stratum, rule
     and step of the grid, whatever the number of documents.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("good"))
     known = known.where(F.col("good").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("good").alias("good"))
-    steps = F.explode(
-        F.array(*[F.struct(F.lit(r).alias("rule"), _steps_below(value).alias("step")) for r, value in rules().items()])
-    )
-    counts = (
+    tests = (F.col("good") == 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(CHOOSING)) != 0)
+    judged = (
         measured.where(~base_failed())
         .join(known, "doc_id")
-        .select(stratum().alias("stratum"), "good", steps.alias("s"))
-        .groupBy("stratum", "s.rule", "s.step", "good")
-        .count()
-        .collect()
+        .select(
+            stratum().alias("stratum"),
+            "good",
+            tests.alias("tests"),
+            *[_steps_below(value).alias(rule) for rule, value in rules().items()],
+        )
     )
-    share = MAX_FALSE_REJECTION / len(rules())
-    error = RISK / (len(BANDS) * len(rules()) * len(CUTOFFS))
-    chosen = {}
+    useful = _useful_steps(judged.where(~F.col("tests")))
+    return _certified(judged.where("tests"), useful) if useful else {}
+
+
+def _useful_steps(judged: DataFrame) -> dict[tuple[int, str], int]:
+    """The step of the grid where each (stratum, rule) best tells bad documents from good ones.
+
+    One more good document than seen counts as rejected, so that a rule seen on few
+    good documents must reject many bad ones.
+    """
+    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in rules()]))
+    counts = (
+        judged.select("stratum", "good", steps.alias("s")).groupBy("stratum", "s.rule", "s.step", "good").count().collect()
+    )
+    useful = {}
     for group in {(r["stratum"], r["rule"]) for r in counts}:
         own = [r for r in counts if (r["stratum"], r["rule"]) == group]
         total = [sum(r["count"] for r in own if r["good"] == g) for g in (0, 1)]
-        gains = {}
-        for i, cutoff in enumerate(CUTOFFS):
+        gains = []
+        for i in range(len(CUTOFFS)):
             bad, good = (sum(r["count"] for r in own if r["good"] == g and r["step"] > i) for g in (0, 1))
-            if total[0] and at_most(good, total[1], share) <= error:
-                gains[cutoff] = bad / total[0] - 5 * good / total[1]
-        best = max(gains.values(), default=0.0)
+            gains.append(bad / max(total[0], 1) - 5 * (good + 1) / (total[1] + 1))
+        best = max(gains)
         if best >= LEAST_GAIN:
-            tied = [c for c, gain in gains.items() if gain == best]
-            chosen[group] = tied[len(tied) // 2]
+            tied = [i for i, gain in enumerate(gains) if gain == best]
+            useful[group] = tied[len(tied) // 2]
+    return useful
+
+
+def _certified(good: DataFrame, useful: dict[tuple[int, str], int]) -> dict[tuple[int, str], float]:
+    """Cutoffs at the useful steps, or as few steps above them as these good documents demand."""
+    beyond = [F.when(F.col("stratum") == band, F.col(rule) - step) for (band, rule), step in useful.items()]
+    counts = good.groupBy("stratum", F.array_max(F.array(*beyond)).alias("above")).count().collect()
+    chosen = {}
+    for band in {band for band, _ in useful}:
+        own = [(r["above"], r["count"]) for r in counts if r["stratum"] == band]
+        total = sum(n for _, n in own)
+        for raised in range(len(CUTOFFS)):
+            rejected = sum(n for most, n in own if most > raised)
+            if at_most(rejected, total, MAX_FALSE_REJECTION) <= RISK / len(BANDS):
+                steps = {group: step + raised for group, step in useful.items() if group[0] == band}
+                chosen |= {group: CUTOFFS[step] for group, step in steps.items() if step < len(CUTOFFS)}
+                break
     return chosen
 
 

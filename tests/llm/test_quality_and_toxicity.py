@@ -108,3 +108,20 @@ def test_cutoffs_spare_good_documents(spark):
     chosen = quality_rules.choose_cutoffs(measured, labels)
     assert set(chosen) == {(1, "symbols")} and 0.006 <= chosen[(1, "symbols")] < 0.3
     assert quality_rules.choose_cutoffs(measured.limit(50), labels) == {}
+
+
+def test_few_good_documents_certify_a_rule(spark):
+    # Made-up counts: 300 good and 60 bad texts in each of two length bands.  Bad ones are full of
+    # symbols.  In the longer band, symbols and capitals each mark other good texts, 6 % in all.
+    ids = spark.range(720).withColumn("bad", F.col("id") % 6 == 0).withColumn("long", F.col("id") >= 360)
+    counts = {c: F.lit(0) for c in quality_rules.COUNTS} | {
+        "n_words": F.when(F.col("long"), 1000).otherwise(100),
+        "word_chars": F.lit(1000),
+        "n_symbols": F.when(F.col("bad"), 300).when(F.col("long") & (F.col("id") % 33 == 1), 100).otherwise(0),
+        "n_capitals": F.when(F.col("bad"), 300).when(F.col("long") & (F.col("id") % 33 == 2), 100).otherwise(0),
+    }
+    measured = ids.select(F.col("id").alias("doc_id"), *[v.cast("long").alias(c) for c, v in counts.items()])
+    labels = ids.select(F.col("id").alias("doc_id"), (~F.col("bad")).cast("int").alias("quality"))
+    chosen = quality_rules.choose_cutoffs(measured, labels)
+    assert set(chosen) == {(band, rule) for band in (1, 3) for rule in ("symbols", "capitals")}
+    assert all(0 < chosen[1, rule] < 0.3 and 0.1 <= chosen[3, rule] < 0.3 for rule in ("symbols", "capitals"))
