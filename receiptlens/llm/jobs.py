@@ -101,5 +101,5 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "co
 
 
 def training_sequences(spark: SparkSession, tables_dir: str, key: str = "epoch-1") -> DataFrame:
-    """All documents as token sequences in the order of training."""
+    """All documents as token sequences, written as shards in the order of training."""
     return training_order.materialise(read_table(spark, tables_dir, "documents"), key)

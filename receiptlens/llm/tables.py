@@ -14,13 +14,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder on the cluster's shared storage that no other run uses."""
+    return f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}/{name}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the cluster's shared storage and read back.
 
     Later steps then neither repeat the work behind ``df`` nor depend on the
     executors that did it.
     """
-    path = f"{shared_dir(df.sparkSession)}/corpus-{uuid.uuid4().hex}/{name}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm.tables import stored, text_bytes
+from receiptlens.llm.tables import new_folder, stored, text_bytes
 from receiptlens.llm.tokens import END_OF_TEXT_ID, encoder, vocabulary_file
 
 SEQUENCE_TOKENS = 2048
@@ -27,6 +27,16 @@ PER_SHARD = 4096
 ROUNDS = 6
 #: Stored ids take two bytes: the vocabulary has fewer than 65,536.
 STORED_TYPE = "<u2"
+#: Columns of the shards, which readers get in this order.
+SHARD_COLUMNS = {
+    "slot": "long",
+    "shard": "long",
+    "row": "long",
+    "n_tokens": "int",
+    "doc_ids": "array<long>",
+    "starts": "array<int>",
+    "ids": "binary",
+}
 
 
 def slots(numbers: np.ndarray, total: int, key: str) -> np.ndarray:
@@ -130,13 +140,19 @@ def in_training_order(sequences: DataFrame, key: str, per_shard: int = PER_SHARD
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
-    """Write each shard as a folder ``shard=N`` of rows in order of slot."""
-    ordered.write.partitionBy("shard").parquet(path)
+    """Write each shard as a folder ``shard=N`` of rows in order of slot.
+
+    Spark sorts by shard before it writes, and drops any other order, unless the rows
+    are sorted by shard first.
+    """
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def read_from(spark: SparkSession, path: str, slot: int = 0, per_shard: int = PER_SHARD) -> DataFrame:
-    """The sequences from ``slot`` on; earlier shards are not opened."""
-    return spark.read.parquet(path).where((F.col("shard") >= slot // per_shard) & (F.col("slot") >= slot))
+    """The sequences from ``slot`` on, in order within each partition; earlier shards are not opened."""
+    shards = spark.read.schema(", ".join(f"{c} {kind}" for c, kind in SHARD_COLUMNS.items())).parquet(path)
+    later = shards.where((F.col("shard") >= slot // per_shard) & (F.col("slot") >= slot))
+    return later.select(*SHARD_COLUMNS).sortWithinPartitions("slot")
 
 
 def materialise(
@@ -145,10 +161,15 @@ def materialise(
     length: int = SEQUENCE_TOKENS,
     per_shard: int = PER_SHARD,
     tokenizer_dir: str | None = None,
+    path: str | None = None,
 ) -> DataFrame:
-    """All documents as sequences in training order, ready for ``write_shards``.
+    """Write all documents as shards of sequences in training order, and read them back.
 
+    The shards go to ``path``, or else to a new folder of the cluster's shared storage.
     Null and empty texts give a single end-of-text id.  The order depends on ``key``
     and on how the input is split into partitions, which a stored table keeps.
     """
-    return in_training_order(stored(token_sequences(docs, length, tokenizer_dir), "sequences"), key, per_shard)
+    path = path or new_folder(docs.sparkSession, "shards")
+    sequences = stored(token_sequences(docs, length, tokenizer_dir), "sequences")
+    write_shards(in_training_order(sequences, key, per_shard), path)
+    return read_from(docs.sparkSession, path, per_shard=per_shard)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from receiptlens.llm import training_order
@@ -37,6 +40,16 @@ def test_round_trip_and_resuming(spark, scratch):
     assert all(r["row"] == r["slot"] % 10 and r["shard"] == r["slot"] // 10 for r in rows)
 
 
+def test_shard_files_are_in_training_order(spark, scratch):
+    docs = documents(spark, [(i, f"text {i} " * 40) for i in range(60)])
+    path = f"{scratch}/shards"
+    rows = training_order.materialise(docs, "key", length=16, per_shard=50, path=path)
+    assert rows.columns == list(training_order.SHARD_COLUMNS)
+    files = {int(f.parent.name.removeprefix("shard=")): f for f in Path(path).glob("shard=*/*.parquet")}
+    found = [pq.ParquetFile(files[shard]).read(["slot"])["slot"].to_pylist() for shard in sorted(files)]
+    assert len(found) > 3 and sum(found, []) == list(range(rows.count()))
+
+
 def test_empty_table(spark):
     docs = documents(spark, [(1, "a")]).where("doc_id > 1")
     assert training_order.materialise(docs, "key").count() == 0
