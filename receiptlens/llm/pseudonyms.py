@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-#: What each kind looks like.  A match that fails the kind's check stays as it is.
+#: What each kind looks like.  A match that fails the kind's check stays as it is, but for
+#: card and account numbers inside it.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -29,6 +30,12 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)",
 }
 ANY = "|".join(PATTERNS.values())
+#: Groups that may be a number beside other short tokens.  Only a card's last group has
+#: fewer than four digits, so lists of small numbers are no cards.
+INSIDE = {
+    "iban": r"^[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})? ?$",
+    "card": r"^(?=(?:[ -]?\d){13,19}[ -]?$)(?:\d{4,}[ -])*\d+[ -]?$",
+}
 
 
 def _noise(key: str, kind: str, turn: Column, half: Column) -> Column:
@@ -189,10 +196,29 @@ PSEUDONYMS: dict[str, Callable[[Column, str], Column]] = {
 }
 
 
+def _inside(value: Column, key: str, kind: str) -> Column:
+    """``value`` with the longest valid number among its groups replaced, the others kept."""
+    groups = F.split(value, "(?<=[ -])")
+    n = F.size(groups)
+    text = lambda start, length: F.array_join(F.slice(groups, start, length), "")
+
+    def replaced(start: Column, length: Column) -> Column:
+        run = text(start, length)
+        new = F.when(F.regexp_like(run, F.lit(INSIDE[kind])), PSEUDONYMS[kind](run, key))
+        return F.concat(text(F.lit(1), start - 1), new, text(start + length, n))
+
+    runs = F.transform(
+        F.sequence(n - 1, F.lit(1), F.lit(-1)),
+        lambda length: F.transform(F.sequence(F.lit(1), n - length + 1), lambda start: replaced(start, length)),
+    )
+    return F.when(n > 1, F.get(F.filter(F.flatten(runs), lambda r: r.isNotNull()), F.lit(0)))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; the value itself if no kind's check accepts it."""
     is_kind = {kind: F.regexp_like(value, F.lit(f"^(?:{pattern})$")) for kind, pattern in PATTERNS.items()}
-    return F.coalesce(*[F.when(is_kind[kind], make(value, key)) for kind, make in PSEUDONYMS.items()], value)
+    whole = [F.when(is_kind[kind], make(value, key)) for kind, make in PSEUDONYMS.items()]
+    return F.coalesce(*whole, *[F.when(is_kind[kind], _inside(value, key, kind)) for kind in INSIDE], value)
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:

@@ -50,6 +50,20 @@ def test_clean_and_invalid_values_stay(spark):
     assert changed(spark, texts) == texts
 
 
+def test_numbers_beside_short_tokens(spark):
+    # Made-up texts around well-known test numbers.
+    card, iban = "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"
+    around = [(card, "{} 12/27"), (card, "{} 123"), (card, "row 7 {}"), (iban, "{} BIC"), (card, "{}"), (iban, "{}.")]
+    new = changed(spark, [text.format(number) for number, text in around])
+    cards, ibans = set(), set()
+    for (number, text), got in zip(around, new):
+        before, after = text.split("{}")
+        assert got.startswith(before) and got.endswith(after)
+        (cards if number == card else ibans).add(got[len(before) : len(got) - len(after)])
+    assert len(cards) == len(ibans) == 1 and not {card, iban} & (cards | ibans)
+    assert luhn(*cards)
+
+
 def test_equal_values_link_and_the_key_matters(spark):
     a, b, c = changed(spark, ["x 42.144.35.254", "42.144.35.254 y", "42.144.35.255"])
     assert a[2:] == b[:-2] != c
