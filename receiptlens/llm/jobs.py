@@ -21,6 +21,7 @@ from receiptlens.llm import (
     simhash,
     toxicity,
     training_order,
+    word_bpe,
 )
 from receiptlens.llm.labels import held_out
 from receiptlens.llm.tables import read_table
@@ -103,3 +104,16 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "co
 def training_sequences(spark: SparkSession, tables_dir: str, key: str = "epoch-1") -> DataFrame:
     """All documents as token sequences, written as shards in the order of training."""
     return training_order.materialise(read_table(spark, tables_dir, "documents"), key)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ids = word_bpe.encoded(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "ids",
+    )
+    return word_bpe.decoded(ids).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    )
