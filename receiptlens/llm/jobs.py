@@ -18,6 +18,7 @@ from receiptlens.llm import (
     prefix_forest,
     pseudonyms,
     quality_rules,
+    ranked_search,
     simhash,
     toxicity,
     training_order,
@@ -117,3 +118,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_bpe.decoded(ids).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return ranked_search.search(ranked_search.index(docs), items)
