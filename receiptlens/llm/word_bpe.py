@@ -16,8 +16,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import category
 
 import ahocorasick
 import numpy as np
@@ -27,10 +29,18 @@ from pyspark.sql import functions as F
 
 from receiptlens.llm.tables import text_or_empty
 
-#: Places between words, which the vocabulary drops.
-BLANKS = re.compile(r"[ \t\n\r]+")
-#: Texts between blanks remembered per worker; later ones are encoded each time they occur.
-MAX_CHUNKS = 300_000
+#: First character beyond Latin letters, whose normal form, case and kind are no matter of versions.
+BEYOND_LATIN = "\u0250"
+_LATIN = [chr(c) for c in range(33, ord(BEYOND_LATIN)) if chr(c).isprintable()]
+_LETTERS = "".join(c for c in _LATIN if category(c)[0] == "L")
+_DIGITS = "".join(c for c in _LATIN if category(c)[0] == "N")
+#: How the vocabulary splits printable Latin text without blanks, once it is in lower case.
+LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
+#: The vocabulary writes bytes as characters: visible Latin-1 ones as they are, the others from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+#: Texts between blanks, and words, that a worker remembers at least, the latest ones.
+REMEMBERED = 150_000
 #: Bytes of output after which a batch is handed on.
 BATCH_BYTES = 1 << 25
 #: A word's last character is lifted by this much, so that tokens with a word end match only there.
@@ -105,34 +115,53 @@ class Merges:
             else:
                 return True
 
-    def _fit(self, left: int, right: int) -> bool:
-        known = self.neighbours.get((left, right))
-        if known is None:
-            known = self.neighbours[left, right] = self._stay_apart(left, right)
-        return known
-
     def encode(self, word: str) -> list[int]:
         """Ids of one word, written in the vocabulary's characters."""
+        length, neighbours = self.length, self.neighbours
         spelled = word[:-1] + chr(ord(word[-1]) + WORD_END)
         longest = [-1] * len(spelled)
         for last, token in self.automaton.iter(spelled):
-            longest[last + 1 - self.length[token]] = token
+            longest[last + 1 - length[token]] = token
         taken: list[int] = []
         given_up = set()
-        at, token = 0, longest[0]
+        at, before, token = 0, -1, longest[0]
         while True:
-            after = at + self.length[token]
-            if token >= 0 and after not in given_up and (not taken or self._fit(taken[-1], token)):
-                taken.append(token)
-                if after == len(spelled):
-                    return taken
-                at, token = after, longest[after]
-            elif token >= 0 and self.shorter[token] >= 0:
+            if token >= 0 and (after := at + length[token]) not in given_up:
+                fits = before < 0 or neighbours.get((before, token))
+                if fits is None:
+                    fits = neighbours[before, token] = self._stay_apart(before, token)
+                if fits:
+                    taken.append(token)
+                    if after == len(spelled):
+                        return taken
+                    at, before, token = after, token, longest[after]
+                    continue
+            if token >= 0 and self.shorter[token] >= 0:
                 token = self.shorter[token]
             else:
                 given_up.add(at)
                 token = taken.pop()
-                at -= self.length[token]
+                at -= length[token]
+                before = taken[-1] if taken else -1
+
+
+class _Recent(dict):
+    """Answers for the latest keys: twice ``REMEMBERED`` at most, and none for long ones."""
+
+    def __init__(self, answer: Callable[[str], bytes]):
+        super().__init__()
+        self.answer, self.older = answer, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.answer(key)
+        if len(key) < 100:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = found
+        return found
 
 
 class Vocabulary:
@@ -149,7 +178,7 @@ class Vocabulary:
         self.merges = Merges(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.special = {t["content"]: t["id"] for t in stated["added_tokens"]}
         self._special = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
-        self._chunks: dict[str, np.ndarray] = {}
+        self._words, self._chunks = _Recent(self._encode_word), _Recent(self._encode_chunk)
         named = {i: t.encode() + b" " for t, i in {**model["vocab"], **self.special}.items()}
         tokens = [named.get(i, b"") for i in range(max(named) + 1)]
         self._bytes = np.frombuffer(b"".join(tokens), dtype="u1")
@@ -157,25 +186,27 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids.  Names of special tokens inside a text count as these tokens."""
-        parts = []
-        for chunk in BLANKS.split(text):
-            ids = self._chunks.get(chunk)
-            if ids is None:
-                ids = np.array(self._encode_chunk(chunk), dtype="i4")
-                if len(self._chunks) < MAX_CHUNKS and len(chunk) < 100:
-                    self._chunks[chunk] = ids
-            parts.append(ids)
-        return np.concatenate(parts)
-
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        ids: list[int] = []
+        chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        return np.frombuffer(b"".join(map(self._chunks.__getitem__, chunks)), dtype="i4")
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """Packed ids of a text without blanks."""
+        ids = []
         for part in self._special.split(chunk):
+            lower = part.lower()
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
+            elif part.isascii() and part.isprintable():
+                ids += map(self._words.__getitem__, LATIN_WORDS.findall(lower))
+            elif part.isprintable() and max(part) < BEYOND_LATIN and max(lower) < BEYOND_LATIN:
+                for word in LATIN_WORDS.findall(lower):
+                    ids.append(self._words[word.encode().decode("latin-1").translate(BYTE_CHARACTERS)])
             else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids += self.merges.encode(word)
-        return ids
+                ids += (self._words[word] for word, _ in self._split(self._normalize(part)))
+        return b"".join(ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        return array("i", self.merges.encode(word)).tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens as the vocabulary writes them, a blank between two."""
