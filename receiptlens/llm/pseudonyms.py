@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 #: What each kind looks like.  A match that fails the kind's check stays as it is, but for
-#: card and account numbers inside it.
+#: card and account numbers inside it.  A phone number shows by its plus sign, its brackets or
+#: the layout 555-555-5555; other groups of digits are ordinary numbers.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "secret": r"(?<![0-9A-Za-z])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,128}+(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\w|[./-]\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)",
+    "phone": r"(?<![\w+])\+(?:[ .()-]{0,2}\d){7,15}(?!\w)"
+    r"|(?<!\w)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)"
+    r"|(?<![\w.-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?!\w|[.-]\d)",
 }
 ANY = "|".join(PATTERNS.values())
 #: Groups that may be a number beside other short tokens.  Only a card's last group has
@@ -140,9 +143,16 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another date of the same span of 65,536 days (about 179 years)."""
+    """Another date of the same span of 65,536 days (about 179 years).
+
+    A date with slashes has its day first only where it can't have its month first.
+    """
+    month_first = F.call_function("try_to_date", value, F.lit("MM/dd/yyyy")).isNotNull()
     layout = (
-        F.when(value.contains("-"), "yyyy-MM-dd").when(value.contains("."), "dd.MM.yyyy").otherwise("MM/dd/yyyy")
+        F.when(value.contains("-"), "yyyy-MM-dd")
+        .when(value.contains("."), "dd.MM.yyyy")
+        .when(month_first, "MM/dd/yyyy")
+        .otherwise("dd/MM/yyyy")
     )
     day = F.unix_date(F.call_function("try_to_date", value, layout)).cast("long")
     within = F.pmod(day, F.lit(1 << 16))
@@ -163,9 +173,9 @@ def _ssn(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Country code kept, the other digits permuted."""
+    """Country code (its first digit, if nothing ends it) kept, the other digits permuted."""
     digits = _digits(value)
-    code = F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?!\d)", 1))
+    code = F.length(F.regexp_extract(value, r"^\+(\d{1,3}(?!\d)|\d)", 1))
     new = F.concat(F.left(digits, code), _permuted_digits(F.substr(digits, code + 1), key, "phone"))
     return F.when(F.length(digits) >= 7, _refilled(value, new))
 

@@ -64,6 +64,26 @@ def test_numbers_beside_short_tokens(spark):
     assert luhn(*cards)
 
 
+def test_lists_of_ordinary_numbers_stay(spark):
+    texts = ["2019 2020 2021", "100 200 300", "1024 2048 4096", "12 345-678 9012", "1+1 = 2", "+5 degrees"]
+    assert changed(spark, texts) == texts
+
+
+def test_phone_numbers_and_day_first_dates(spark):
+    # Made-up numbers in common layouts.
+    texts = ["+1 (523) 555-1055", "+15551234567", "+49 30 12345678", "(523) 555-1055", "523-555-1055", "25/12/1980"]
+    new = changed(spark, texts)
+    for old, got in zip(texts, new):
+        assert got != old and re.sub(r"\d", "9", got) == re.sub(r"\d", "9", old)
+    assert new[0].startswith("+1 (") and new[2].startswith("+49 ")
+
+
+def test_long_dotted_and_numeric_texts(spark):
+    dotted = "x@a" + ".b" * 100_000
+    new = changed(spark, [dotted, "a." * 100_000 + "@", "1-" * 100_000, "ab" * 100_000, "+1" * 100_000])
+    assert new[0].endswith("@a" + ".b" * 100_000) and new[0] != dotted
+
+
 def test_equal_values_link_and_the_key_matters(spark):
     a, b, c = changed(spark, ["x 42.144.35.254", "42.144.35.254 y", "42.144.35.255"])
     assert a[2:] == b[:-2] != c
