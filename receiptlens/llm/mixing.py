@@ -89,7 +89,7 @@ def plan_mix(sized: DataFrame, **mix) -> DataFrame:
         ranges.withColumn("before", upto - F.col("size"))
         .alias("r")
         .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
-        .where("before <= rest and rest < before + size")
+        .where("rest > 0 and before <= rest and rest < before + size")
         .select("r.source", F.col("range").alias("cut_range"), F.col("rest") - F.col("before"))
         .toDF("source", "cut_range", "room")
     )
