@@ -23,6 +23,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 #: Seed of the 64-bit hash of a shingle.
 SEED = 42
+#: Shingles whose bits are added up together, which bounds the memory for long texts.
+AT_ONCE = 1 << 16
 #: Segments of the ring.
 SEGMENTS = 8
 #: Chain-key groups up to this size are compared pair by pair.
@@ -36,14 +38,18 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
     found = text.lower().split()
     if not found:
         return 0
-    if len(found) <= words:
-        shingles = [b" ".join(found)]
-    else:
-        shingles = map(b" ".join, zip(*(found[k:] for k in range(words))))
-    hashes = np.array([xxh64_intdigest(s, SEED) for s in shingles], dtype="<u8")
-    bits = np.unpackbits(hashes.view("u1").reshape(-1, 8), axis=1, bitorder="little")
-    ones = np.ones(len(hashes), dtype="f4") @ bits.astype("f4")
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
+    n_shingles = max(1, len(found) - words + 1)
+    ones = np.zeros(64, dtype="i8")
+    for start in range(0, n_shingles, AT_ONCE):
+        part = found[start : start + AT_ONCE + words - 1]
+        if len(part) <= words:
+            shingles = [b" ".join(part)]
+        else:
+            shingles = map(b" ".join, zip(*(part[k:] for k in range(words))))
+        hashes = np.array([xxh64_intdigest(s, SEED) for s in shingles], dtype="<u8")
+        bits = np.unpackbits(hashes.view("u1").reshape(-1, 8), axis=1, bitorder="little")
+        ones += (np.ones(len(hashes), dtype="f4") @ bits.astype("f4")).astype("i8")
+    return int(np.packbits(2 * ones > n_shingles, bitorder="little").view("<i8")[0])
 
 
 def _identity() -> list[Column]:

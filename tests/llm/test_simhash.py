@@ -80,3 +80,12 @@ def test_odd_rows(spark):
     assert by_id[None][1] is None
     assert sorted(r["doc_id"] or 0 for r in simhash.without_near_duplicates(docs).collect()) == [0, 1, 3, 4]
     assert simhash.near_duplicates(docs.where("doc_id > 9")).count() == 0
+
+
+def test_long_texts_are_added_up_in_parts(monkeypatch):
+    text = " ".join(f"w{i * i % 997}" for i in range(3000))
+    whole = simhash.fingerprint(text.encode())
+    assert whole % 2**64 == plain_fingerprint(text)
+    for at_once in (1, 7, 2998, 2999):
+        monkeypatch.setattr(simhash, "AT_ONCE", at_once)
+        assert simhash.fingerprint(text.encode()) == whole
