@@ -161,8 +161,9 @@ class Manifest:
         """
         copies = _copies(docs.select("doc_id", leaf_digest().alias("copy")), "copy").select("_id", "_copy", "copy")
         asked = stored(_copies(self.leaves, "digest").drop("digest").join(copies, ["_id", "_copy"]), "asked")
-        none = self.languages.select(F.lit("").alias("tree"), F.array().cast(SIBLINGS).alias("siblings")).distinct()
+        none = self.languages.select("tree").distinct().withColumn("siblings", F.array().cast(SIBLINGS))
         above = descended(self.crown, self.languages, none).select(F.col("language").alias("tree"), "siblings")
+        above = stored(above, "above_languages")
         proof = F.reverse("siblings")
         folded = F.aggregate(proof, F.col("copy"), lambda node, s: _hash(F.concat(s["before"], node, s["after"])))
         return (
