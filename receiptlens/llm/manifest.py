@@ -60,13 +60,13 @@ def ranked(leaves: DataFrame, order: list[str]) -> DataFrame:
 
 @dataclass
 class Records:
-    """Hashed trees: per height, nodes (``digest``, ``children``) and tops (``tree``, ``digest``)."""
+    """Hashed trees: per height, nodes (``digest``, ``children``) and tops (``tree``, ``digest``), if any."""
 
     nodes: list[DataFrame]
-    tops: list[DataFrame]
+    tops: list[DataFrame | None]
 
     def all_tops(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self.tops)
+        return reduce(DataFrame.unionByName, filter(None, self.tops))
 
 
 def hashed(leaves: DataFrame) -> Records:
@@ -87,10 +87,11 @@ def hashed(leaves: DataFrame) -> Records:
             .withColumn("digest", F.when(F.col("top"), F.col("children")).otherwise(_hash(F.col("children"))))
         )
         parents = stored(parents, f"height_{len(tops)}")
-        tops.append(parents.where("top").select("tree", "digest"))
+        found = parents.where("top").select("tree", "digest")
         level = parents.where("not top")
         if not last:
-            return Records(nodes, tops)
+            return Records(nodes, [*tops, found])
+        tops.append(None if found.isEmpty() else found)
         nodes.append(level.select("digest", "children").dropDuplicates(["digest"]))
         last //= FAN_OUT
 
@@ -106,30 +107,35 @@ def descended(records: Records, leaves: DataFrame, above: DataFrame) -> DataFram
         asked = leaves
         if height:
             asked = leaves.select("tree", F.floor(F.col("rank") / FAN_OUT**height).alias("rank")).distinct()
-        tops = records.tops[height].join(above, "tree").withColumn("top", F.col("digest"))
-        begun = asked.where("rank = 0").join(tops, "tree")
-        if ways is None:
-            ways = begun
-            continue
-        found = ways.join(records.nodes[height], "digest").select(
-            "tree", F.col("rank").alias("_parent"), "children", "top", F.col("siblings").alias("_above")
-        )
-        first = F.pmod("rank", F.lit(FAN_OUT)).cast("int") * DIGEST
-        beside = F.struct(
-            F.substring("children", F.lit(1), first).alias("before"),
-            F.substring("children", first + DIGEST + 1, F.lit(FAN_OUT * DIGEST)).alias("after"),
-        )
-        taken = (
-            asked.withColumn("_parent", F.floor(F.col("rank") / FAN_OUT))
-            .join(found, ["tree", "_parent"])
-            .withColumn("digest", F.substring("children", first + 1, F.lit(DIGEST)))
-            .withColumn("siblings", F.concat("_above", F.array(beside)))
-            .drop("_parent", "children", "_above")
-        )
-        ways = taken.unionByName(begun)
+        reached = []
+        if records.tops[height] is not None:
+            tops = records.tops[height].join(above, "tree").withColumn("top", F.col("digest"))
+            reached.append(asked.where("rank = 0").join(tops, "tree"))
+        if ways is not None:
+            reached.append(_children_taken(ways.join(records.nodes[height], "digest"), asked))
+        ways = reduce(DataFrame.unionByName, reached)
+        if height:
+            ways = stored(ways, f"ways_{height}")
     return ways
 
 
+def _children_taken(ways: DataFrame, asked: DataFrame) -> DataFrame:
+    """Ways one level further down: to the ``asked`` children, with the siblings that they leave."""
+    parents = ways.select("tree", F.col("rank").alias("_parent"), "children", "top", F.col("siblings").alias("_above"))
+    first = F.pmod("rank", F.lit(FAN_OUT)).cast("int") * DIGEST
+    beside = F.struct(
+        F.substring("children", F.lit(1), first).alias("before"),
+        F.substring("children", first + DIGEST + 1, F.lit(FAN_OUT * DIGEST)).alias("after"),
+    )
+    return (
+        asked.withColumn("_parent", F.floor(F.col("rank") / FAN_OUT))
+        .join(parents, ["tree", "_parent"])
+        .withColumn("digest", F.substring("children", first + 1, F.lit(DIGEST)))
+        .withColumn("siblings", F.concat("_above", F.array(beside)))
+        .drop("_parent", "children", "_above")
+    )
+
+
 def _copies(docs: DataFrame, leaf: str) -> DataFrame:
     """Leaf digests by ``_id``, repeated ids numbered by ``_copy``."""
     same = Window.partitionBy("_id").orderBy(leaf)
