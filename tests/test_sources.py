@@ -8,8 +8,9 @@ import zipfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from receiptlens.sources.archives import archived_feed, read_archives, scan_archives
+from receiptlens.sources.archives import archive_lines, archived_feed, read_archives, scan_archives
 from receiptlens.sources.csv_files import read_csv_feed
 from receiptlens.sources.feeds import OPENS, RECEIPTS
 
@@ -85,6 +86,34 @@ def test_zip_members_read_like_loose_files(spark, scratch):
     assert second == [(1, ("r1", "2021-03-03", "b1", "9", None)), (2, ("r1", "2021-03-03", "b1", "9", None))]
 
 
+def test_members_of_one_archive_are_read_by_several_tasks(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for n in range(40):
+            kind = (zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED, zipfile.ZIP_BZIP2)[n % 3]
+            zf.writestr(f"receipt_events_{n:04}.csv", RECEIPTS_1, compress_type=kind)
+        zf.writestr("receipt_events_0040.csv", "")
+    archives = spark.createDataFrame([("a.zip", bytearray(buf.getvalue())), ("b.zip", None)], "archive_name string, content binary")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = archive_lines(archives).withColumn("task", F.spark_partition_id())
+        per_member = lines.groupBy("member").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+        assert {(r["n"], r["tasks"]) for r in per_member.collect()} == {(3, 1)} and per_member.count() == 40
+        assert lines.select("task").distinct().count() > 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_damaged_members_fail(spark):
+    content = bytearray(_zip_bytes())
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        start = zf.getinfo("receipt_events_0001.csv").header_offset
+    content[start + 90] ^= 0xFF
+    archives = spark.createDataFrame([("a.zip", content)], "archive_name string, content binary")
+    with pytest.raises(Exception):
+        archive_lines(archives).collect()
+
+
 def test_archives_from_a_folder(spark, scratch):
     with open(os.path.join(scratch, "feed_backlog_00001.zip"), "wb") as fh:
         fh.write(_zip_bytes())
