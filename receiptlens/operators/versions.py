@@ -12,7 +12,9 @@ Scale: the top-1 query is ``row_number() = 1``, which Spark evaluates with a
 partial ``WindowGroupLimit`` before the shuffle, so even a key with billions of
 rows sends one row per map task.  Full ranking (for history) numbers the versions
 of a key within each hour of their dates and adds the versions of its later
-hours, so the versions of one key spread over as many tasks as they have hours.
+hours.  Where one hour of a key, or its versions without a date, still hold very many
+rows, sampled versions split them into parts that are numbered in the same way.  So the
+versions of one key spread over many tasks, whatever their dates.
 """
 
 from __future__ import annotations
@@ -23,6 +25,14 @@ from pyspark.sql import functions as F
 from receiptlens.sources.feeds import RANK_COLUMN, FeedSpec
 
 
+#: One in so many distinct versions may become a split point.
+SAMPLED = 10_000
+#: Split points that an hour needs to be split, and those it keeps at most.
+LEAST_POINTS, MOST_POINTS = 4, 256
+#: Hours split, the largest ones: those left out hold a thousandth of all rows at most.
+SPLIT_HOURS = 1_000
+
+
 def _window(spec: FeedSpec):
     return Window.partitionBy(spec.key).orderBy(*spec.version_order())
 
@@ -33,20 +43,46 @@ def rank_versions(df: DataFrame, spec: FeedSpec) -> DataFrame:
     key = F.coalesce(F.concat(F.lit("="), F.col(spec.key)), F.lit(""))
     hour = F.coalesce(F.floor(F.unix_micros("date") / 3_600_000_000), F.lit(-(1 << 62)))
     rows = df.select(*spec.columns, key.alias("_key"), hour.alias("_hour"))
-    upto = Window.partitionBy("_key").orderBy(F.desc("_hour"))
+    rows = _in_parts(rows, (spec.version, *spec.tie_break[:-1]))
+    upto = Window.partitionBy("_key").orderBy(F.desc("_hour"), "_part")
     newer = (
-        rows.groupBy("_key", "_hour")
+        rows.groupBy("_key", "_hour", "_part")
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .select("_key", "_hour", (F.sum("_rows").over(upto) - F.col("_rows")).alias("_newer"))
+        .select("_key", "_hour", "_part", (F.sum("_rows").over(upto) - F.col("_rows")).alias("_newer"))
     )
-    within = Window.partitionBy("_key", "_hour").orderBy(*spec.version_order())
+    within = Window.partitionBy("_key", "_hour", "_part").orderBy(*spec.version_order())
     return (
         rows.withColumn("_place", F.row_number().over(within))
-        .join(newer, ["_key", "_hour"])
+        .join(newer, ["_key", "_hour", "_part"])
         .select(*spec.columns, (F.col("_newer") + F.col("_place") - 1).cast("int").alias(RANK_COLUMN))
     )
 
 
+def _in_parts(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """``rows`` with ``_part``: 0 for the newest part of a key's hour, and for hours not split.
+
+    ``order`` is the version order without its last column, whose values can be long;
+    versions that differ in it alone stay together.  The points are broadcast: at most
+    ``SPLIT_HOURS`` times ``MOST_POINTS`` of them.
+    """
+    version = F.struct(*order)
+    points = F.array_sort(F.collect_set(version))
+    step = F.ceil(F.size("_points") / MOST_POINTS)
+    split = (
+        rows.where(F.pmod(F.xxhash64("_key", *order), F.lit(SAMPLED)) == 0)
+        .groupBy("_key", "_hour")
+        .agg(points.alias("_points"))
+        .where(F.size("_points") >= LEAST_POINTS)
+        .orderBy(F.desc(F.size("_points")), "_key", "_hour")
+        .limit(SPLIT_HOURS)
+        .withColumn("_points", F.filter("_points", lambda _, i: F.pmod(i, step) == 0))
+    )
+    # Structs compare column by column with NULL least, so newer versions are greater.
+    part = F.size(F.filter("_points", lambda point: point > version))
+    joined = rows.join(F.broadcast(split), ["_key", "_hour"], "left")
+    return joined.withColumn("_part", F.when(F.col("_points").isNull(), 0).otherwise(part)).drop("_points")
+
+
 def latest_per_key(df: DataFrame, spec: FeedSpec, columns: list[str] | None = None) -> DataFrame:
     """The current row of every key (row_num 0), without the rank column.
 

@@ -7,9 +7,11 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from golden import opens_raw, receipts_raw
+from receiptlens.operators import versions
 from receiptlens.operators.versions import (
     current_rows,
     latest_per_key,
@@ -100,3 +102,23 @@ def test_ranking_ignores_partitioning(spark):
     a = Counter(map(tuple, rank_versions(cleaned.repartition(1), RECEIPTS).collect()))
     b = Counter(map(tuple, rank_versions(cleaned.repartition(7, "brand_id"), RECEIPTS).collect()))
     assert a == b
+
+
+def test_a_hot_id_without_dates_is_ranked_in_parts(spark):
+    """300,000 versions of one id: exact ranks, and no part holds more than a share of them."""
+    lines = spark.range(300_000).select(
+        F.when(F.col("id") % 1000 == 0, F.col("id").cast("string")).otherwise("hot").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.timestamp_micros(F.col("id") % 700)).alias("date"),
+        F.when(F.col("id") % 7 > 0, F.concat(F.lit("b"), F.col("id") % 11)).alias("brand_id"),
+        (F.xxhash64("id") % 9_999_999 / 100).cast("decimal(10,2)").alias("trans_amt"),
+        F.when(F.col("id") % 2 == 0, "a@x.test").alias("email_address"),
+    )
+    keyed = lines.withColumn("_key", F.col("id")).withColumn("_hour", F.col("date").isNull())
+    parts = versions._in_parts(keyed, ("date", "brand_id", "trans_amt")).groupBy("_key", "_hour", "_part").count()
+    sizes = [r["count"] for r in parts.where("_key = 'hot'").collect()]
+    assert len(sizes) > 10 and max(sizes) < 100_000 and parts.where("_key <> 'hot' and _part > 0").count() == 0
+    order = Window.partitionBy("id").orderBy(*RECEIPTS.version_order())
+    plain = lines.withColumn("row_num", F.row_number().over(order) - 1)
+    ranked = rank_versions(lines, RECEIPTS)
+    assert ranked.count() == 300_000
+    assert ranked.exceptAll(plain).isEmpty()
