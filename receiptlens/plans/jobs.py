@@ -30,13 +30,15 @@ from receiptlens.operators.versions import (
     rank_versions as _rank,
     superseded_rows as _superseded,
 )
-from receiptlens.plans import analytics, quality, recipients
+from receiptlens.plans import analytics, quality, recipients, summaries
 from receiptlens.plans.loading import quarantine_receipts, typed_receipt_tables, write_ranked
 from receiptlens.plans.propensity import score_receipts
 from receiptlens.sources.archives import scan_archives
 from receiptlens.sources.feeds import OPENS, RECEIPTS, clean, read_feed_table
 from receiptlens.sources.storage import TableStore, shared_dir
 
+#: Year whose months, quarters and whole are reported unless periods are given.
+REPORT_YEAR = 2021
 #: Instant used by the snapshot job unless another is given.
 SNAPSHOT_INSTANT = "2021-07-01 00:00:00"
 
@@ -407,3 +409,13 @@ def repair_open_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The receipts that orphan opens with damaged receipt ids meant."""
     r, o = _both(spark, tables_dir, addresses=False)
     return recipients.repair_links(o, r)
+
+
+def engagement_by_period(
+    spark: SparkSession, tables_dir: str, periods: list[summaries.Period] | None = None
+) -> DataFrame:
+    """Opened receipts and median amounts per period, answered from stored daily summaries."""
+    store = run_store(spark, "summaries")
+    store.replace(summaries.daily_summaries(*_both(spark, tables_dir, addresses=False)), "daily_summaries")
+    stored = store.read(spark, "daily_summaries")
+    return summaries.engagement_by_period(stored, periods or summaries.calendar_periods(REPORT_YEAR))
