@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from receiptlens.plans.analytics import brand_interactions, utc_hour_start
+from receiptlens.plans.analytics import utc_hour_start
+from receiptlens.plans.brand_counts import BrandCounts
 from receiptlens.plans.merging import MergedTables, ReplacedTables
 from receiptlens.sources.csv_files import CSV_OPTIONS, feed_glob
 from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RECEIPTS, FeedSpec, clean
@@ -99,10 +100,11 @@ def brand_ranking_stream(
     """Maintain both feeds' tables and the brand ranking as files arrive.
 
     Both feeds arrive on one query, so each micro-batch is a consistent
-    step: merge the receipt and open files it holds, then recompute the
-    ranking over the new current tables.  Newer versions that move an open
-    to another receipt, or a receipt to another brand, move the counts.
+    step: merge the receipt and open files it holds, then correct the counts by
+    the ids that it names.  Newer versions that move an open to another receipt,
+    or a receipt to another brand, move the counts.
     """
+    counts = BrandCounts(ranking.root, receipts, opens)
     rec = _common(feed_stream(spark, folder, RECEIPTS, files_per_trigger), RECEIPTS)
     opn = _common(feed_stream(spark, folder, OPENS, files_per_trigger), OPENS)
 
@@ -112,10 +114,9 @@ def brand_ranking_stream(
             for tables in (receipts, opens):
                 part = _split(batch, tables.spec)
                 tables.merge(part, _files_of(part))
+            counts.update(spark, *[_split(batch, t.spec).select(t.spec.key) for t in (receipts, opens)])
         finally:
             batch.unpersist()
-        ranked = brand_interactions(receipts.current(spark), opens.current(spark))
-        ranking.replace({"brand_interactions": ranked})
 
     return _start(rec.unionByName(opn), checkpoint, apply, continuous)
 
