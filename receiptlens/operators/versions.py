@@ -29,7 +29,7 @@ from receiptlens.sources.feeds import RANK_COLUMN, FeedSpec
 SAMPLED = 10_000
 #: Split points that an hour needs to be split, and those it keeps at most.
 LEAST_POINTS, MOST_POINTS = 4, 256
-#: Hours split, the largest ones: those left out hold a thousandth of all rows at most.
+#: Keys looked at, and hours split, the largest ones: those left out hold a thousandth of all rows at most.
 SPLIT_HOURS = 1_000
 
 
@@ -66,12 +66,20 @@ def _in_parts(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
     ``SPLIT_HOURS`` times ``MOST_POINTS`` of them.
     """
     version = F.struct(*order)
-    points = F.array_sort(F.collect_set(version))
+    # Counting keys reads nothing else, and only the rows of hot keys are cleaned to find points.
+    hot = (
+        rows.groupBy("_key")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= LEAST_POINTS * SAMPLED)
+        .orderBy(F.desc("_rows"), "_key")
+        .limit(SPLIT_HOURS)
+    )
+    sampled = F.pmod(F.xxhash64("_key", *order), F.lit(SAMPLED)) == 0
     step = F.ceil(F.size("_points") / MOST_POINTS)
     split = (
-        rows.where(F.pmod(F.xxhash64("_key", *order), F.lit(SAMPLED)) == 0)
+        rows.join(F.broadcast(hot.select("_key")), "_key", "left_semi")
         .groupBy("_key", "_hour")
-        .agg(points.alias("_points"))
+        .agg(F.array_sort(F.collect_set(F.when(sampled, version))).alias("_points"))
         .where(F.size("_points") >= LEAST_POINTS)
         .orderBy(F.desc(F.size("_points")), "_key", "_hour")
         .limit(SPLIT_HOURS)

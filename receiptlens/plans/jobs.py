@@ -419,3 +419,8 @@ def engagement_by_period(
     store.replace(summaries.daily_summaries(*_both(spark, tables_dir, addresses=False)), "daily_summaries")
     stored = store.read(spark, "daily_summaries")
     return summaries.engagement_by_period(stored, periods or summaries.calendar_periods(REPORT_YEAR))
+
+
+def resend_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each brand re-issues receipts, and how their amounts move."""
+    return quality.resend_delay(rank_versions(spark, tables_dir))

@@ -17,6 +17,7 @@ from receiptlens.functions import (
     normalize_timestamp,
 )
 from receiptlens.operators.versions import latest_per_key
+from receiptlens.operators.quantiles import exact_percentile
 from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RANK_COLUMN, RECEIPTS, FeedSpec
 
 
@@ -230,3 +231,60 @@ def late_versions(cleaned_with_files: DataFrame) -> DataFrame:
         .select("id", "date", FILE_COLUMN, F.least("_within", "_later").alias("superseded_in"))
     )
     return found.where(F.col("superseded_in") < F.col(FILE_COLUMN))
+
+
+def resend_delay(ranked: DataFrame) -> DataFrame:
+    """Per brand: re-issued receipts, how long after their first version, and how the amount moved.
+
+    A receipt is re-issued once at each later date of its versions.  It belongs to the brand
+    of its current version.  Rows without an id or a date count nowhere.
+    """
+    version = F.struct("brand_id", "trans_amt")
+    # One row per receipt and date: repeated lines are no further re-issues.
+    dates = (
+        ranked.where("id is not null and date is not null")
+        .groupBy("id", "date")
+        .agg(F.min_by(version, RANK_COLUMN).alias("newest"), F.max_by(version, RANK_COLUMN).alias("oldest"))
+    )
+    receipts = dates.groupBy("id").agg(
+        F.min("date").alias("first_date"),
+        F.min_by("oldest", "date").alias("first"),
+        F.max_by("newest", "date").alias("current"),
+    )
+    seconds = (F.unix_micros("date") - F.unix_micros("first_date")).cast("decimal(20,0)") / F.lit(1_000_000)
+    reissues = (
+        dates.join(receipts, "id")
+        .where("date > first_date")
+        .select(
+            "id",
+            F.col("current.brand_id").alias("brand_id"),
+            seconds.cast("decimal(20,6)").alias("delay"),
+            (F.col("newest.trans_amt") - F.col("first.trans_amt")).alias("change"),
+        )
+    )
+    per_brand = (
+        reissues.groupBy("brand_id", "id")
+        .agg(
+            F.count(F.lit(1)).alias("reissues"),
+            F.max("delay").alias("delay_max"),
+            F.count_if(F.col("change") > 0).alias("raised"),
+            F.count_if(F.col("change") < 0).alias("lowered"),
+        )
+        .groupBy("brand_id")
+        .agg(
+            F.count(F.lit(1)).alias("reissued_receipts"),
+            F.sum("reissues").alias("reissues"),
+            F.max("delay_max").cast("double").alias("delay_max"),
+            F.sum("raised").alias("raised"),
+            F.sum("lowered").alias("lowered"),
+        )
+    )
+    # Buckets of a bit more than an hour hold the delays, which are counted in microseconds.
+    delays = exact_percentile(reissues, "delay", group_by=["brand_id"], scale=6, bucket_bits=32)
+    changes = exact_percentile(reissues, "change", group_by=["brand_id"])
+    for name, medians in (("delay_median", delays), ("amount_change_median", changes)):
+        named = medians.select(F.col("brand_id").alias("_brand"), F.col("percentile").alias(name))
+        per_brand = per_brand.join(named, F.col("brand_id").eqNullSafe(F.col("_brand")), "left").drop("_brand")
+    return per_brand.select(
+        "brand_id", "reissued_receipts", "reissues", "delay_median", "delay_max", "raised", "lowered", "amount_change_median"
+    )
