@@ -40,7 +40,9 @@ LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^{
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 #: Texts between blanks, and words, that a worker remembers at least, the latest ones.
-REMEMBERED = 150_000
+REMEMBERED = 60_000
+#: Pairs of neighbours remembered; the table starts anew when it is full.
+MAX_PAIRS = 500_000
 #: Bytes of output after which a batch is handed on.
 BATCH_BYTES = 1 << 25
 #: A word's last character is lifted by this much, so that tokens with a word end match only there.
@@ -70,7 +72,8 @@ class Merges:
             self.rank.setdefault(pair, rank)
             if self.made[token] < 0:
                 self.made[token], (self.left[token], self.right[token]) = rank, pair
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        #: Whether two tokens can be neighbours, by one number for both.
+        self.neighbours: dict[int, bool] = {}
         self.length, self.shorter = [0] * size, [-1] * size
         self.automaton = ahocorasick.Automaton()
         spelled = {self._spelling(text, suffix): token for text, token in vocab.items()}
@@ -127,9 +130,11 @@ class Merges:
         at, before, token = 0, -1, longest[0]
         while True:
             if token >= 0 and (after := at + length[token]) not in given_up:
-                fits = before < 0 or neighbours.get((before, token))
+                fits = before < 0 or neighbours.get(before << 32 | token)
                 if fits is None:
-                    fits = neighbours[before, token] = self._stay_apart(before, token)
+                    if len(neighbours) >= MAX_PAIRS:
+                        neighbours.clear()
+                    fits = neighbours[before << 32 | token] = self._stay_apart(before, token)
                 if fits:
                     taken.append(token)
                     if after == len(spelled):
