@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.operators.matching import OPEN_KEY, RECEIPT_KEY
-from receiptlens.plans.merging import Commits, MergedTables
+from receiptlens.plans.merging import MergedTables
+from receiptlens.sources.commits import Commits
 
 #: Name of the table of counts.
 COUNTS = "brand_interactions"

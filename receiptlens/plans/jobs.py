@@ -372,7 +372,7 @@ def typed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.replace(rejected, "receipt_events_rejected")
     for table in (RECEIPTS.family, RECEIPTS.history_table):
         spark.sql(f"DROP TABLE {prefix}{table}")
-    return store.read(spark, f"typed/{RECEIPTS.family}")
+    return spark.read.parquet(f"{store.root}/typed/{RECEIPTS.family}")
 
 
 def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:

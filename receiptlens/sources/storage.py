@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptlens.sources.commits import Commits
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables."""
@@ -43,26 +45,36 @@ class TableStore:
 
     ``format`` is any Spark file format (parquet by default).  A write in
     replace mode leaves exactly the written rows, even when there are none.
+    Rows go to new folders, and a commit then puts them in force: a write that stops
+    half-way leaves the earlier tables, and a table may be replaced by what is read
+    from it.  A store has one writer at a time.
     """
 
     root: str
     format: str = "parquet"
     options: dict = field(default_factory=dict)
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
     def replace(self, df: DataFrame, name: str) -> None:
-        df.write.format(self.format).options(**self.options).mode("overwrite").save(self.path(name))
+        self.replace_all({name: df})
+
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables; readers see all of the new ones or none."""
+        commits = Commits(self.root)
+        folder = commits.folder()
+        for name, df in tables.items():
+            df.write.format(self.format).options(**self.options).save(f"{folder}/{name}")
+        spark = next(iter(tables.values())).sparkSession
+        number, state = commits.last(spark)
+        commits.add(spark, number + 1, state | {name: f"{folder}/{name}" for name in tables})
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.format(self.format).options(**self.options).load(self.path(name))
+        _, state = Commits(self.root).last(spark)
+        if name not in state:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return spark.read.format(self.format).options(**self.options).load(state[name])
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        return name in Commits(self.root).last(spark)[1]
 
 
 @dataclass
@@ -84,6 +96,11 @@ class JdbcStore:
             writer = writer.option("createTableColumnTypes", self.column_types[name])
         writer.mode("overwrite").save()
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables, one after the other: JDBC writes share no transaction."""
+        for name, df in tables.items():
+            self.replace(df, name)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return (
             spark.read.format("jdbc")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
 
 from golden import OPEN_LINES, RECEIPT_LINES, opens_raw, receipts_raw
 from receiptlens.plans import loading
@@ -34,6 +36,24 @@ def test_history_replaced_even_when_empty(spark, scratch):
     assert store.read(spark, "receipt_events").count() == 6
 
 
+def test_a_load_stopped_between_two_tables_leaves_the_old_pair(spark, scratch):
+    store = TableStore(scratch)
+    loading.load_feed(spark, receipts_raw(spark), RECEIPTS, store)
+    names = (RECEIPTS.history_table, RECEIPTS.family)
+    before = [sorted(store.read(spark, n).collect(), key=str) for n in names]
+    fails = spark.range(1).select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace_all({names[0]: spark.range(3), names[1]: fails})
+    assert [sorted(store.read(spark, n).collect(), key=str) for n in names] == before
+
+
+def test_a_table_can_be_replaced_by_a_part_of_itself(spark, scratch):
+    store = TableStore(scratch)
+    store.replace(spark.range(10), "numbers")
+    store.replace(store.read(spark, "numbers").where("id < 4"), "numbers")
+    assert store.read(spark, "numbers").count() == 4
+
+
 def test_violations_reported(spark, scratch):
     store = TableStore(scratch)
     loading.load_feed(spark, receipts_raw(spark), RECEIPTS, store)
