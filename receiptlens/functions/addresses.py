@@ -94,6 +94,15 @@ _BEFORE_SPEC = rf"^{_BLANKS}(?:{_WORD}*+:{_BLANKS})?(?:{_WORD}*+<{_BLANKS}(?:{_R
 _QUOTED_OR_BLANK = r"(\"(?:[^\"\\]|\\.)*+\"|\[(?:[^\]\\]|\\.)*+\])|(?:\r\n)?[ \t]"
 
 
+# One mailbox after the other, each right after the last.
+_NEXT_MAILBOX = rf"\G{_BEFORE_SPEC[1:]}({_ADDR_SPEC})(?:>{_BLANKS})?(?:,{_BLANKS})?"
+
+
+def _bare(spec: Column) -> Column:
+    bare = F.regexp_replace(spec, _QUOTED_OR_BLANK, "$1")
+    return F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def address_spec(address: Column | str) -> Column:
     """The bare ``local@domain`` of an extracted address, of a group's first mailbox.
 
@@ -101,6 +110,9 @@ def address_spec(address: Column | str) -> Column:
     is none, NULL for NULL.
     """
     address = F.col(address) if isinstance(address, str) else address
-    spec = F.regexp_extract(address, f"{_BEFORE_SPEC}({_ADDR_SPEC})", 1)
-    bare = F.regexp_replace(spec, _QUOTED_OR_BLANK, "$1")
-    return F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return _bare(F.regexp_extract(address, f"{_BEFORE_SPEC}({_ADDR_SPEC})", 1))
+
+
+def address_specs(address: Column | str) -> Column:
+    """The distinct bare ``local@domain`` of all mailboxes of an extracted address."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(address, F.lit(_NEXT_MAILBOX), F.lit(1)), _bare))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from receiptlens.operators import matching
 from receiptlens.operators.constraints import (
@@ -30,15 +31,17 @@ from receiptlens.operators.versions import (
     rank_versions as _rank,
     superseded_rows as _superseded,
 )
-from receiptlens.plans import analytics, quality, recipients, summaries
+from receiptlens.plans import analytics, audience, erasure, quality, recipients, summaries
 from receiptlens.plans.loading import quarantine_receipts, typed_receipt_tables, write_ranked
 from receiptlens.plans.propensity import score_receipts
-from receiptlens.sources.archives import scan_archives
+from receiptlens.sources.archives import archived_feed, scan_archives
 from receiptlens.sources.feeds import OPENS, RECEIPTS, clean, read_feed_table
 from receiptlens.sources.storage import TableStore, shared_dir
 
 #: Year whose months, quarters and whole are reported unless periods are given.
 REPORT_YEAR = 2021
+#: Receipts in a row that a recipient left unread when their data are erased by default.
+UNREAD_LIMIT = 5
 #: Instant used by the snapshot job unless another is given.
 SNAPSHOT_INSTANT = "2021-07-01 00:00:00"
 
@@ -424,3 +427,40 @@ def engagement_by_period(
 def resend_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each brand re-issues receipts, and how their amounts move."""
     return quality.resend_delay(rank_versions(spark, tables_dir))
+
+
+def misread_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines whose amount the digits-and-dots rule gets wrong."""
+    return quality.misread_amounts(receipt_feed(spark, tables_dir))
+
+
+def unseen_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts whose readers know only an amount that was corrected later."""
+    versions = clean(receipt_feed(spark, tables_dir), RECEIPTS, keep_file=False)
+    return audience.unseen_corrections(versions, current_opens(spark, tables_dir))
+
+
+def reader_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many recipients still open receipts months after their first open."""
+    return audience.reader_retention(*_both(spark, tables_dir))
+
+
+def brand_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands that share more customers than chance would give."""
+    return audience.brand_affinity(current_receipts(spark, tables_dir))
+
+
+def erase_recipients(spark: SparkSession, tables_dir: str, listed: DataFrame | None = None) -> DataFrame:
+    """Erase recipients (column ``recipient``) from feeds, archives and tables; report what went.
+
+    By default those are erased who left their latest ``UNREAD_LIMIT`` receipts unread.
+    """
+    if listed is None:
+        streaks = recipient_unread_streaks(spark, tables_dir)
+        listed = streaks.where(F.col("unread_streak") >= UNREAD_LIMIT).select("recipient")
+    archives = feed_archives(spark, tables_dir)
+    receipts, opens = (
+        feed(spark, tables_dir).unionByName(archived_feed(archives, spec))
+        for feed, spec in ((receipt_feed, RECEIPTS), (open_feed, OPENS))
+    )
+    return erasure.erase_recipients(spark, receipts, opens, listed, run_store(spark, "erasure"))

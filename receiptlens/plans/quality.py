@@ -16,6 +16,7 @@ from receiptlens.functions import (
     normalize_amount,
     normalize_timestamp,
 )
+from receiptlens.functions.amounts import written_amount
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.operators.quantiles import exact_percentile
 from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RANK_COLUMN, RECEIPTS, FeedSpec
@@ -288,3 +289,15 @@ def resend_delay(ranked: DataFrame) -> DataFrame:
     return per_brand.select(
         "brand_id", "reissued_receipts", "reissues", "delay_median", "delay_max", "raised", "lowered", "amount_change_median"
     )
+
+
+def misread_amounts(receipt_raw: DataFrame) -> DataFrame:
+    """Feed lines whose amount, as written, is not the one that the lossy rule loads."""
+    read = receipt_raw.select(
+        "id",
+        FILE_COLUMN,
+        F.col("trans_amt").alias("raw_amount"),
+        normalize_amount("trans_amt").alias("loaded_amount"),
+        written_amount("trans_amt").alias("written_amount"),
+    )
+    return read.where(F.col("written_amount").isNotNull() & ~F.col("written_amount").eqNullSafe(F.col("loaded_amount")))

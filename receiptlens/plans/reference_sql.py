@@ -236,6 +236,14 @@ OPEN_FUNNEL_BY_DAY_SQL = _with(
    WHERE r.date IS NOT NULL GROUP BY 1"""
 )
 
+UNSEEN_CORRECTIONS_SQL = _with(
+    """SELECT c.id, l.last_open_date, s.trans_amt AS amount_seen, c.trans_amt AS current_amount, c.date AS newest_date
+   FROM R c JOIN (SELECT receipt_id, max(date) AS last_open_date FROM O GROUP BY 1) l ON l.receipt_id = c.id
+   JOIN rr s ON s.id = c.id AND s.date <= l.last_open_date
+   WHERE s.trans_amt <> c.trans_amt
+     AND NOT EXISTS (SELECT 1 FROM rr v WHERE v.id = s.id AND v.date <= l.last_open_date AND v.row_num < s.row_num)"""
+)
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_timestamps": NORMALIZED_TIMESTAMPS_SQL,
@@ -263,6 +271,7 @@ REFERENCE_SQL = {
     "amount_corrections": AMOUNT_CORRECTIONS_SQL,
     "late_versions": LATE_VERSIONS_SQL,
     "open_funnel_by_day": OPEN_FUNNEL_BY_DAY_SQL,
+    "unseen_corrections": UNSEEN_CORRECTIONS_SQL,
     "load_opens": CURRENT_OPENS_SQL,
     "merge_open_batch": CURRENT_OPENS_SQL,
     "stream_ingest_opens": CURRENT_OPENS_SQL,
