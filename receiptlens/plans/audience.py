@@ -65,7 +65,8 @@ def brand_affinity(receipts: DataFrame) -> DataFrame:
     """Pairs of brands with common customers, and how far chance is exceeded (``lift``).
 
     Recipients with the same set of brands are counted first, so pairs are formed once per
-    set and not once per recipient.
+    set and not once per recipient.  Every pair formed is a row of the result, which bounds
+    a set's size: a recipient of n brands alone gives n (n - 1) / 2 rows.
     """
     sets = (
         receipts.where(F.col("brand_id").isNotNull())

@@ -1,9 +1,12 @@
-"""Erasure of recipients from feeds and tables.  All rows are made up."""
+"""Erasure of recipients from feeds and tables.  Rows written out here are made up."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from golden import opens_raw, receipts_raw
-from receiptlens.functions.addresses import address_specs
+from receiptlens.functions.addresses import address_specs, extract_address
+from receiptlens.plans import jobs
 from receiptlens.plans.erasure import OPEN_LINES, RECEIPT_LINES, erase_recipients
 from receiptlens.sources.storage import TableStore
 
@@ -51,3 +54,27 @@ def test_erased_lines_are_gone_and_counted(spark, scratch):
     assert store.read(spark, "receipt_events").count() == 2 and store.read(spark, "receipt_events_historic").count() == 1
     again = erase_recipients(spark, *left, listed, TableStore(f"{scratch}/again"))
     assert again.where("receipt_lines + open_lines > 0").count() == 0
+
+
+def test_a_whole_feed_against_plain_python(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    receipts, opens = jobs.receipt_feed(spark, folder), jobs.open_feed(spark, folder)
+    listed = jobs.recipient_unread_streaks(spark, folder).where("unread_streak >= 3").select("recipient")
+    named = receipts.withColumn("named", address_specs(extract_address("email_address"))).collect()
+    opened = opens.collect()
+    gone_receipts, gone_opens, expected = set(), set(), {}
+    for (who,) in listed.collect():
+        ids = {r.id for r in named if who in (r.named or [])} - {None}
+        theirs = {i for i, r in enumerate(named) if who in (r.named or []) or r.id in ids}
+        open_ids = {o.id for o in opened if o.receipt_id in ids} - {None}
+        their_opens = {i for i, o in enumerate(opened) if o.receipt_id in ids or o.id in open_ids}
+        expected[who] = (len(theirs), len(their_opens))
+        gone_receipts |= theirs
+        gone_opens |= their_opens
+    store = TableStore(scratch)
+    report = erase_recipients(spark, receipts, opens, listed, store).collect()
+    assert {r.recipient: tuple(r)[1:] for r in report} == expected and len(expected) > 1
+    for name, lines, gone in ((RECEIPT_LINES, named, gone_receipts), (OPEN_LINES, opened, gone_opens)):
+        left = store.read(spark, name)
+        kept = Counter(tuple(r[c] for c in left.columns) for i, r in enumerate(lines) if i not in gone)
+        assert Counter(map(tuple, left.collect())) == kept
