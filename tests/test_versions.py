@@ -122,3 +122,11 @@ def test_a_hot_id_without_dates_is_ranked_in_parts(spark):
     ranked = rank_versions(lines, RECEIPTS)
     assert ranked.count() == 300_000
     assert ranked.exceptAll(plain).isEmpty()
+
+
+def test_rows_of_ordinary_ids_move_once(spark):
+    """Without a hot id, one shuffle of the rows is left once ids are counted."""
+    ranked = rank_versions(clean(_random_feed(spark), RECEIPTS, keep_file=False), RECEIPTS)
+    ranked.collect()
+    final = ranked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning") == 1
