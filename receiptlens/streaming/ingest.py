@@ -9,7 +9,8 @@ the stream and micro-batch they come from.
 
 Jobs run with an ``availableNow`` trigger by default: they process every file
 present and stop, which suits scheduled runs; pass ``continuous=True`` to keep
-the query running on a processing-time trigger.
+the query running on a processing-time trigger.  A micro-batch takes
+``files_per_trigger`` files, or more when a long backlog waits at the start.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from receiptlens.plans.analytics import utc_hour_start
 from receiptlens.plans.brand_counts import BrandCounts
-from receiptlens.plans.merging import MergedTables, ReplacedTables
+from receiptlens.plans.merging import MergedTables, ReplacedTables, batch_size, list_files
 from receiptlens.sources.csv_files import CSV_OPTIONS, feed_glob
 from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RECEIPTS, FeedSpec, clean
 from receiptlens.functions import normalize_timestamp
@@ -33,7 +34,8 @@ def feed_stream(
     schema = ", ".join(f"`{c}` string" for c in spec.columns)
     reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
     if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+        waiting = len(list_files(spark, feed_glob(folder, spec.family)))
+        reader = reader.option("maxFilesPerTrigger", str(batch_size(waiting, files_per_trigger)))
     df = reader.csv(feed_glob(folder, spec.family))
     return df.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in spec.columns],
