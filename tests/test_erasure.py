@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from golden import opens_raw, receipts_raw
 from receiptlens.functions.addresses import address_specs, extract_address
 from receiptlens.plans import jobs
@@ -78,3 +80,18 @@ def test_a_whole_feed_against_plain_python(spark, data_root, scratch):
         left = store.read(spark, name)
         kept = Counter(tuple(r[c] for c in left.columns) for i, r in enumerate(lines) if i not in gone)
         assert Counter(map(tuple, left.collect())) == kept
+
+
+def test_the_list_of_recipients_is_worked_out_once(spark, scratch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def noted(recipient):
+        worked_out.add(1)
+        return recipient
+
+    note = F.udf(noted, "string").asNondeterministic()
+    listed = spark.createDataFrame([("ann@x.test",), ("bo@x.test",)], "recipient string").select(
+        note("recipient").alias("recipient")
+    )
+    erase_recipients(spark, receipts_raw(spark), opens_raw(spark), listed, TableStore(scratch))
+    assert worked_out.value == 2
