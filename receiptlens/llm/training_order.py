@@ -134,7 +134,7 @@ def in_training_order(sequences: DataFrame, key: str, per_shard: int = PER_SHARD
             "starts",
             "ids",
         )
-        .repartitionByRange(max(1, -(-total // per_shard)), "shard")
+        .repartitionById(max(1, -(-total // per_shard)), F.col("shard").cast("int"))
         .sortWithinPartitions("slot")
     )
 
@@ -145,7 +145,7 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     Spark sorts by shard before it writes, and drops any other order, unless the rows
     are sorted by shard first.
     """
-    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
 
 
 def read_from(spark: SparkSession, path: str, slot: int = 0, per_shard: int = PER_SHARD) -> DataFrame:

@@ -53,3 +53,11 @@ def test_shard_files_are_in_training_order(spark, scratch):
 def test_empty_table(spark):
     docs = documents(spark, [(1, "a")]).where("doc_id > 1")
     assert training_order.materialise(docs, "key").count() == 0
+
+
+def test_shards_are_single_small_files(spark, scratch):
+    path = f"{scratch}/shards"
+    training_order.materialise(documents(spark, [(i, "some words") for i in range(60)]), "key", length=8, per_shard=4, path=path)
+    for shard in Path(path).glob("shard=*"):
+        (file,) = shard.glob("*.parquet")
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
