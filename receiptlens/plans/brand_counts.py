@@ -3,7 +3,8 @@
 After a batch of files, only the ids that it names can count differently.  Their opens and
 receipts are looked up as they were before and as they are now; what they
 contributed is subtracted, what they contribute is added.  The work beyond reading the tables
-thus follows the size of the batch.
+thus follows the size of the batch.  A batch that brings a good part of all lines, as a
+backlog does, would move the tables several times that way; then the counts are made anew.
 
 A log of changes (receipt id, opens gained or lost) tells how many opens a
 receipt has when it moves to another brand.  A commit names the counts, the log and the
@@ -14,6 +15,7 @@ failure starts from the same tables and is never counted twice.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from receiptlens.sources.commits import Commits
 COUNTS = "brand_interactions"
 #: Parts of the log that are added up into one, to bound their number.
 MAX_LOGS = 32
+#: Share of new lines in either table above which the counts are made anew.
+RECOUNT_SHARE = 0.1
 
 
 @dataclass
@@ -55,36 +59,53 @@ class BrandCounts:
             return
         folder = commits.folder()
 
-        ids = open_ids.distinct()
-        sides = [
-            self.opens.current(spark, at, ids).where(F.col(OPEN_KEY).isNotNull()).select(OPEN_KEY, F.lit(n).alias("n"))
-            for at, n in ((before["opens"], -1), (now["opens"], 1))
-        ]
-        _summed(sides[0].unionByName(sides[1]), OPEN_KEY).write.parquet(f"{folder}/log")
-        gained = spark.read.parquet(f"{folder}/log")
-
-        moved = receipt_ids.toDF(OPEN_KEY).unionByName(gained.select(OPEN_KEY)).where(f"{OPEN_KEY} is not null").distinct()
-        had = _log(spark, before["logs"]).join(moved, OPEN_KEY, "left_semi")
-        changes = [
-            self._by_brand(spark, before["receipts"], moved, had, -1),
-            self._by_brand(spark, now["receipts"], moved, had.unionByName(gained), 1),
-        ]
-        if state:
-            changes.append(self.read(spark).withColumnRenamed("interactions", "n"))
-        counts = changes[0]
-        for part in changes[1:]:
-            counts = counts.unionByName(part)
-        _summed(counts, "brand_id").withColumnRenamed("n", "interactions").write.parquet(f"{folder}/{COUNTS}")
-
-        logs = [*before["logs"], f"{folder}/log"]
+        anew = self._mostly_new(spark, before)
+        if anew:
+            sides = [self._opens(spark, now["opens"], None, 1)]
+        else:
+            ids = open_ids.distinct()
+            sides = [self._opens(spark, before["opens"], ids, -1), self._opens(spark, now["opens"], ids, 1)]
+        _summed(_union(sides), OPEN_KEY).write.parquet(f"{folder}/log")
+        gained = _log(spark, [f"{folder}/log"])
+
+        if anew:
+            changes = [self._by_brand(spark, now["receipts"], None, gained, 1)]
+        else:
+            moved = receipt_ids.toDF(OPEN_KEY).unionByName(gained.select(OPEN_KEY))
+            moved = moved.where(F.col(OPEN_KEY).isNotNull()).distinct()
+            had = _log(spark, before["logs"]).join(moved, OPEN_KEY, "left_semi")
+            changes = [
+                self._by_brand(spark, before["receipts"], moved, had, -1),
+                self._by_brand(spark, now["receipts"], moved, had.unionByName(gained), 1),
+            ]
+            if state:
+                changes.append(self.read(spark).withColumnRenamed("interactions", "n"))
+        counts = _summed(_union(changes), "brand_id").withColumnRenamed("n", "interactions")
+        counts.write.parquet(f"{folder}/{COUNTS}")
+
+        logs = [*([] if anew else before["logs"]), f"{folder}/log"]
         if len(logs) > MAX_LOGS:
             _summed(_log(spark, logs), OPEN_KEY).write.parquet(f"{folder}/whole_log")
             logs = [f"{folder}/whole_log"]
         commits.add(spark, number + 1, {"folder": folder, "logs": logs, **now})
 
-    def _by_brand(self, spark: SparkSession, at: int, ids: DataFrame, log: DataFrame, sign: int) -> DataFrame:
-        """What the receipts ``ids`` contribute to their brands in the receipts of commit ``at``."""
-        brands = self.receipts.current(spark, at, ids).select(F.col(RECEIPT_KEY).alias(OPEN_KEY), "brand_id")
+    def _mostly_new(self, spark: SparkSession, before: dict) -> bool:
+        """Whether much of either table came after the commits that the counts reflect."""
+        for tables, at in ((self.receipts, before["receipts"]), (self.opens, before["opens"])):
+            lines = tables.lines(spark)
+            if lines - tables.lines(spark, at) > RECOUNT_SHARE * lines:
+                return True
+        return False
+
+    def _opens(self, spark: SparkSession, at: int, ids: DataFrame | None, sign: int) -> DataFrame:
+        """Receipts that the opens ``ids`` (None: all) name in the opens of commit ``at``."""
+        opens = self.opens.current(spark, at, ids, [OPEN_KEY])
+        return opens.where(F.col(OPEN_KEY).isNotNull()).select(OPEN_KEY, F.lit(sign).alias("n"))
+
+    def _by_brand(self, spark: SparkSession, at: int, ids: DataFrame | None, log: DataFrame, sign: int) -> DataFrame:
+        """What the receipts ``ids`` (None: all) contribute to their brands in the receipts of commit ``at``."""
+        receipts = self.receipts.current(spark, at, ids, ["brand_id"])
+        brands = receipts.select(F.col(RECEIPT_KEY).alias(OPEN_KEY), "brand_id")
         return _summed(log, OPEN_KEY).join(brands, OPEN_KEY).select("brand_id", (sign * F.col("n")).alias("n"))
 
 
@@ -93,6 +114,10 @@ def _log(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _summed(changes: DataFrame, key: str) -> DataFrame:
     """Changes added up per key, those that cancel out left out."""
     return changes.groupBy(key).agg(F.sum("n").cast("long").alias("n")).where("n <> 0")
