@@ -140,7 +140,7 @@ def hourly_opens_stream(
     """
     lines = clean(feed_stream(spark, folder, OPENS, files_per_trigger), OPENS)
     pairs = (
-        lines.where(F.col("id").isNotNull() & F.col("date").isNotNull())
+        lines.where(F.col("id").isNotNull())
         .select("id", utc_hour_start("date").alias("hour_start"))
         .dropDuplicates(["id", "hour_start"])
     )
@@ -150,7 +150,8 @@ def hourly_opens_stream(
         last = counts.last_epoch(spark, stream)
         if epoch <= last:
             return
-        hours = batch.groupBy("hour_start").agg(F.count(F.lit(1)).alias("opens"))
+        # Lines without a date leave here: a filter before the pairs would parse every date twice.
+        hours = batch.where(F.col("hour_start").isNotNull()).groupBy("hour_start").agg(F.count(F.lit(1)).alias("opens"))
         if last >= 0:
             hours = counts.read(spark, "hourly_opens").unionByName(hours)
             hours = hours.groupBy("hour_start").agg(F.sum("opens").alias("opens"))
