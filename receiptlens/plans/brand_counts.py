@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.operators.matching import OPEN_KEY, RECEIPT_KEY
-from receiptlens.plans.merging import MergedTables
+from receiptlens.plans.merging import MergedTables, no_rows
 from receiptlens.sources.commits import Commits
 
 #: Name of the table of counts.
@@ -111,7 +111,7 @@ class BrandCounts:
 
 def _log(spark: SparkSession, paths: list[str]) -> DataFrame:
     schema = f"{OPEN_KEY} string, n long"
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

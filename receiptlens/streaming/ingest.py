@@ -54,10 +54,6 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.json(f"{checkpoint}/metadata").first()["id"]
 
 
-def _files_of(batch: DataFrame) -> list[str]:
-    return [r[0] for r in batch.select(FILE_COLUMN).distinct().collect()]
-
-
 def ingest_feed(
     spark: SparkSession,
     folder: str,
@@ -69,7 +65,7 @@ def ingest_feed(
     """Keep a feed's current and history tables up to date as files arrive."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        tables.merge(batch, _files_of(batch))
+        tables.merge(batch)
 
     return _start(feed_stream(spark, folder, tables.spec, files_per_trigger), checkpoint, apply, continuous)
 
@@ -114,8 +110,7 @@ def brand_ranking_stream(
         batch = batch.persist()
         try:
             for tables in (receipts, opens):
-                part = _split(batch, tables.spec)
-                tables.merge(part, _files_of(part))
+                tables.merge(_split(batch, tables.spec))
             counts.update(spark, *[_split(batch, t.spec).select(t.spec.key) for t in (receipts, opens)])
         finally:
             batch.unpersist()
