@@ -21,22 +21,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from receiptlens.plans.analytics import utc_hour_start
 from receiptlens.plans.brand_counts import BrandCounts
-from receiptlens.plans.merging import MergedTables, ReplacedTables, batch_size, list_files
+from receiptlens.plans.merging import MergedTables, ReplacedTables, batch_size, file_name, list_files
+from receiptlens.sources.commits import file_system
 from receiptlens.sources.csv_files import CSV_OPTIONS, feed_glob
 from receiptlens.sources.feeds import FILE_COLUMN, OPENS, RECEIPTS, FeedSpec, clean
 from receiptlens.functions import normalize_timestamp
 
 
+def _listed_at_once(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream may name the folder instead of its files, which Spark lists with a task for each.
+
+    The folder must exist, and Spark would also read subfolders that look like partitions.
+    """
+    fs, path = file_system(spark, folder)
+    _, partitions = file_system(spark, f"{folder.rstrip('/')}/*=*")
+    return fs.exists(path) and not any(s.isDirectory() for s in fs.globStatus(partitions) or [])
+
+
 def feed_stream(
     spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw feed lines of files arriving in ``folder``, with file names."""
     schema = ", ".join(f"`{c}` string" for c in spec.columns)
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
+    files = feed_glob(folder, spec.family)
+    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("pathGlobFilter", file_name(files))
     if files_per_trigger:
-        waiting = len(list_files(spark, feed_glob(folder, spec.family)))
+        waiting = len(list_files(spark, files))
         reader = reader.option("maxFilesPerTrigger", str(batch_size(waiting, files_per_trigger)))
-    df = reader.csv(feed_glob(folder, spec.family))
+    df = reader.csv(folder if _listed_at_once(spark, folder) else files)
     return df.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in spec.columns],
         F.col("_metadata.file_name").alias(FILE_COLUMN),
