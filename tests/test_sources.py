@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import zipfile
@@ -57,6 +58,17 @@ def _rows(df, spec):
     return Counter(tuple(r[c] for c in spec.columns) for r in df.collect())
 
 
+def test_compressed_feed_files_read_alike(spark, scratch):
+    _loose(scratch)
+    for name in ("receipt_events_0001.csv", "receipt_events_0002.csv"):
+        with open(os.path.join(scratch, name), "rb") as plain, gzip.open(f"{scratch}/{name}.gz", "wb") as packed:
+            packed.write(plain.read())
+    plain, packed = (read_csv_feed(spark, scratch, RECEIPTS, ending=e) for e in (".csv", ".csv.gz"))
+    assert _rows(packed, RECEIPTS) == _rows(plain, RECEIPTS) != Counter()
+    assert read_csv_feed(spark, scratch, family=RECEIPTS.family, ending=".csv.gz").columns == packed.columns
+    assert packed.select("file_name").distinct().count() == 2
+
+
 def test_csv_feed_values(spark, scratch):
     df = read_csv_feed(spark, _loose(scratch), RECEIPTS)
     rows = {(r.id, r.file_name): r for r in df.collect()}
