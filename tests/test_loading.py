@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import OPEN_LINES, RECEIPT_LINES, opens_raw, receipts_raw
+from receiptlens.operators.constraints import all_violations
 from receiptlens.plans import loading
 from receiptlens.sources.feeds import OPENS, RECEIPTS, clean
 from receiptlens.sources.storage import TableStore
@@ -77,6 +78,20 @@ def test_strict_load_writes_nothing_on_violation(spark, scratch):
     assert store.read(spark, "receipt_events").count() == len(good_r)
 
 
+def test_strict_load_ranks_both_feeds_before_it_checks_them(spark, scratch, monkeypatch):
+    def cached():
+        return {i.id(): i.numCachedPartitions() == i.numPartitions() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def checked(tables):
+        ranked.extend(whole for rdd, whole in cached().items() if rdd not in earlier)
+        return all_violations(tables)
+
+    earlier, ranked = cached(), []
+    monkeypatch.setattr(loading, "all_violations", checked)
+    loading.strict_load(spark, opens_raw(spark), receipts_raw(spark), TableStore(scratch))
+    assert ranked == [True, True]
+
+
 def test_quarantine_partitions_lines(spark, scratch):
     store = TableStore(scratch)
     # Made-up over-long id to trip the length rule.
